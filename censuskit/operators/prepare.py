@@ -37,7 +37,10 @@ def cast_double(df: DataFrame, cols: Sequence[str] = tuple(ANALYSIS_COLUMNS)) ->
 
 
 def threshold_label(df: DataFrame, col: str, threshold, out: str = "label_bin") -> DataFrame:
-    """Add ``out`` = 1 where ``col`` >= threshold, else 0; one threshold for all rows."""
+    """Add ``out`` = 1 where ``col`` >= threshold, else 0; one threshold for all rows.
+
+    ``threshold`` is a number or a column (such as a median attached to every row).
+    """
     return df.withColumn(out, at_or_above(col, threshold))
 
 

@@ -106,7 +106,7 @@ def lower_quantile(df: DataFrame, col: str, p: float = 0.5, group_cols: Sequence
     if keys:
         tagged = lookup_join(base, bounds, on=keys, how="inner")
     else:
-        tagged = _attach_single(base, bounds)
+        tagged = attach_single(base, bounds)
     in_bracket = (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
     below = tagged.groupBy(*keys, "_n", "_k").agg(
         F.sum((F.col("_v") < F.col("_lo")).cast("long")).alias("_below"),
@@ -115,7 +115,7 @@ def lower_quantile(df: DataFrame, col: str, p: float = 0.5, group_cols: Sequence
     inside = tagged.where(in_bracket).groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
     w = Window.partitionBy(*keys).orderBy("_v") if keys else Window.orderBy("_v")
     ranked = inside.withColumn("_cum", F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    joined = ranked.join(below, on=keys, how="inner") if keys else _attach_single(ranked, below)
+    joined = ranked.join(below, on=keys, how="inner") if keys else attach_single(ranked, below)
     hit = joined.where(F.col("_below") + F.col("_cum") >= F.col("_k")).groupBy(
         *keys, "_n", "_k", "_below", "_inside"
     ).agg(F.min("_v").alias("_ans"))
@@ -134,7 +134,7 @@ def lower_quantile(df: DataFrame, col: str, p: float = 0.5, group_cols: Sequence
     )
 
 
-def _attach_single(df: DataFrame, one_row: DataFrame) -> DataFrame:
+def attach_single(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Attach the columns of a one-row aggregate to every row of ``df``."""
     return df.withColumn("_one", F.lit(1)).join(
         F.broadcast(one_row.withColumn("_one", F.lit(1))), on="_one", how="inner"

@@ -23,6 +23,7 @@ from censuskit.operators.features import (
     features_as_array,
     indexer_from_dictionary,
 )
+from censuskit.operators.layout import spread
 from censuskit.operators.prepare import cast_double, clean_persons
 from censuskit.schema import ANALYSIS_COLUMNS, CATEGORICAL_COLUMNS, FEATURE_SLOTS, ROW_ID
 from censuskit.sources.tables import read_persons
@@ -54,18 +55,6 @@ def build_features(clean: DataFrame, index: CategoryIndex) -> DataFrame:
     return assemble_features(encoded, FEATURE_SLOTS)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a table at least one partition per core before model fitting.
-
-    A big input already has many partitions and is left alone; a single small
-    file (one row group) would otherwise train on one core.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def prepare_features(spark: SparkSession, data_dir: str) -> Prepared:
     """Build (or reuse) the feature table and dictionaries of ``data_dir``."""
     base = workspace.job_dir(spark, "features", data_dir)

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import tempfile
 import uuid
 from collections.abc import Callable
 
@@ -34,10 +35,16 @@ def work_root(spark: SparkSession) -> str:
         if ckpt:
             ckpt = ckpt.rstrip("/").rsplit("/", 1)[0]
     if not ckpt:
-        raise RuntimeError(
-            "No shared work folder: set spark.checkpoint.dir (or censuskit.workdir) "
-            "to a folder every executor can reach."
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "No shared work folder: set spark.checkpoint.dir (or censuskit.workdir) "
+                "to a folder every executor can reach."
+            )
+        # A local session runs on one machine, so a private temporary folder is shared
+        # by all its tasks; it is made once per session.
+        root = tempfile.mkdtemp(prefix="censuskit-")
+        spark.conf.set(WORKDIR_SETTING, root)
+        return root
     return ckpt.rstrip("/") + "/censuskit"
 
 
