@@ -41,6 +41,19 @@ def regression_metrics(df: DataFrame, label: str, predictions: dict[str, str]) -
     )
 
 
+def grouped_regression_metrics(df: DataFrame, label: str, prediction: str,
+                               by: Sequence[str]) -> DataFrame:
+    """(by..., n, rmse, r2) per group, e.g. per model over stacked predictions."""
+    y = F.col(label).cast("double")
+    err = F.col(prediction).cast("double") - y
+    return df.groupBy(*by).agg(
+        F.count(y).alias("n"), F.avg(err * err).alias("_mse"), F.var_pop(y).alias("_var")
+    ).select(
+        *by, "n", F.sqrt("_mse").alias("rmse"),
+        F.when(F.col("_var") > 0, 1 - F.col("_mse") / F.col("_var")).alias("r2"),
+    )
+
+
 def rmse(df: DataFrame, label: str, prediction: str) -> DataFrame:
     """One row: root mean squared error (null when there are no rows)."""
     return regression_metrics(df, label, {"m": prediction}).select("rmse")

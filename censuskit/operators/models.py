@@ -63,7 +63,7 @@ def decision_tree(train: DataFrame, label: str = TARGET, features: str = "featur
     require_rows(train, "a regression tree")
     return DecisionTreeRegressor(
         featuresCol=features, labelCol=label, maxDepth=max_depth,
-        maxBins=tree_bins(max_categories), seed=seed, cacheNodeIds=True,
+        maxBins=tree_bins(max_categories), seed=seed,
     ).fit(train)
 
 
@@ -74,7 +74,7 @@ def random_forest(train: DataFrame, label: str = TARGET, features: str = "featur
     return RandomForestRegressor(
         featuresCol=features, labelCol=label, numTrees=num_trees, maxDepth=max_depth,
         maxBins=tree_bins(max_categories), seed=seed, featureSubsetStrategy="onethird",
-        subsamplingRate=1.0, bootstrap=True, cacheNodeIds=True,
+        subsamplingRate=1.0, bootstrap=True,
     ).fit(train)
 
 
@@ -86,7 +86,7 @@ def gradient_boosting(train: DataFrame, label: str = TARGET, features: str = "fe
     return GBTRegressor(
         featuresCol=features, labelCol=label, maxIter=max_iter, maxDepth=max_depth,
         stepSize=step_size, maxBins=tree_bins(max_categories), seed=seed,
-        featureSubsetStrategy="all", lossType="squared", cacheNodeIds=True,
+        featureSubsetStrategy="all", lossType="squared",
     ).fit(train)
 
 

@@ -7,7 +7,7 @@ Steps and the tables they write (under ``<work folder>/analysis/<input>``):
 3. ``split``: the feature table with a random 80/20 ``split`` column (seed 42),
    written so that both sides are read from the same draw;
 4. ``models/<name>``: the four regressors and the SVM, each saved once;
-5. ``regression_predictions``: test rows with every regressor's prediction;
+5. ``predictions/<name>``: the test rows scored by each regressor;
 6. ``regression_comparison``: (model, rmse, r2) in the order LR, DT, RF, GBT;
 7. ``classification_predictions`` and ``classification_report``;
 8. ``predicted_vs_actual``: a 0.001 Bernoulli sample of the forest's test rows.
@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from censuskit import workspace
 from censuskit.operators import models as M
 from censuskit.operators.clustering import centre_rows, kmeans_assign, kmeans_fit, silhouette
-from censuskit.operators.metrics import class_report, confusion_counts, regression_metrics
+from censuskit.operators.metrics import class_report, confusion_counts, grouped_regression_metrics
 from censuskit.operators.prepare import threshold_label
 from censuskit.operators.sampling import bernoulli_sample, random_split_column
 from censuskit.operators.stats import approx_quantiles, attach_single
@@ -157,20 +157,24 @@ class IncomeAnalysis:
         path = workspace.save_model_once(self.spark, f"{self.base}/models/{name}", fits[name])
         return _LOADERS[name].load(path)
 
-    def regression_predictions(self) -> DataFrame:
-        def build():
-            scored = self.test()
-            for name in REGRESSORS:
-                scored = M.score(scored, self.model(name), f"pred_{name.lower()}")
-            return scored.select(*ROW_ID, TARGET, *[f"pred_{n.lower()}" for n in REGRESSORS])
-
-        return self._step("regression_predictions", build)
+    def predictions(self, name: str) -> DataFrame:
+        """Test rows scored by one regressor: (row id, pincp, prediction)."""
+        return self._step(
+            f"predictions/{name}",
+            lambda: M.score(self.test(), self.model(name)).select(
+                *ROW_ID, TARGET, F.col("prediction").cast("double")
+            ),
+        )
 
     def regression_comparison(self) -> DataFrame:
         def build():
-            preds = self.regression_predictions()
-            table = regression_metrics(preds, TARGET, {n: f"pred_{n.lower()}" for n in REGRESSORS})
-            return table.select("model", "rmse", "r2").coalesce(1)
+            stacked = None
+            for name in REGRESSORS:
+                part = self.predictions(name).select(F.lit(name).alias("model"), TARGET, "prediction")
+                stacked = part if stacked is None else stacked.unionByName(part)
+            return grouped_regression_metrics(stacked, TARGET, "prediction", ["model"]).select(
+                "model", "rmse", "r2"
+            ).coalesce(1)
 
         order = F.array_position(F.array(*[F.lit(n) for n in REGRESSORS]), F.col("model"))
         return self._step("regression_comparison", build).orderBy(order)
@@ -207,9 +211,7 @@ class IncomeAnalysis:
     def predicted_vs_actual(self) -> DataFrame:
         def build():
             s = self.settings
-            pairs = self.regression_predictions().select(
-                F.col(TARGET).alias("actual"), F.col("pred_rf").alias("prediction")
-            )
+            pairs = self.predictions("RF").select(F.col(TARGET).alias("actual"), "prediction")
             sample = bernoulli_sample(pairs, s.sample_fraction, s.seed)
             top = sample.agg(F.max("actual").alias("axis_max"))
             return attach_single(sample, top)
