@@ -14,16 +14,18 @@ from pyspark.sql import functions as F
 MICROS_PER_DAY = 86_400 * 1_000_000
 
 
-def present(name: str) -> Column:
-    """Not null, and not NaN for floating columns (NaN counts as missing)."""
+def present(name: str, floating: bool = True) -> Column:
+    """Not null, and for floating columns not NaN (NaN counts as missing)."""
     c = F.col(name)
-    return c.isNotNull() & ~F.isnan(c)
+    return c.isNotNull() & ~F.isnan(c) if floating else c.isNotNull()
 
 
-def all_present(names: Sequence[str]) -> Column:
+def all_present(names: Sequence[str], floating: Sequence[str] | None = None) -> Column:
+    """Every listed column present; ``floating`` names the columns that can hold NaN
+    (all of them when not given)."""
     cond = F.lit(True)
     for n in names:
-        cond = cond & present(n)
+        cond = cond & present(n, floating is None or n in floating)
     return cond
 
 

@@ -23,7 +23,8 @@ def select_columns(df: DataFrame, cols: Sequence[str] = tuple(ANALYSIS_COLUMNS))
 
 def drop_missing(df: DataFrame, cols: Sequence[str] = tuple(ANALYSIS_COLUMNS)) -> DataFrame:
     """Drop a row when any listed column is null or NaN; repeats are kept."""
-    return df.where(all_present(cols))
+    floating = [f.name for f in df.schema.fields if f.dataType.typeName() in ("double", "float")]
+    return df.where(all_present(cols, floating))
 
 
 def keep_positive(df: DataFrame, col: str = TARGET) -> DataFrame:

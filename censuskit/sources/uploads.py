@@ -48,7 +48,7 @@ def _strip_cr(c: Column) -> Column:
 
 def clean_header_text(c: Column) -> Column:
     """A header line without byte-order mark, trailing carriage return or outer spaces."""
-    return F.trim(_strip_cr(F.regexp_replace(c, "^﻿", "")))
+    return F.trim(_strip_cr(F.regexp_replace(c, "^\\uFEFF", "")))
 
 
 def _fields(line: Column) -> Column:
