@@ -77,14 +77,15 @@ def lower_quantile(df: DataFrame, col: str, p: float = 0.5, group_cols: Sequence
 
     For p = 0.5 this is the lower median: values 1, 2, 3, 4 give 2.
 
-    The exact answer is found without gathering a group in one place:
+    The exact answer is found in two scans without gathering a group in one
+    place:
 
     1. a mergeable sketch per group brackets the answer in [lo, hi], a value
        range that covers only a few thousandths of the group's rows;
-    2. one scan counts, per group, the rows below ``lo`` and the rows of each
-       distinct value inside the bracket (a map-side combined aggregate);
-    3. a running sum over the bracketed distinct values finds the first value
-       whose cumulative rank reaches ceil(p * n).
+    2. one map-side combined aggregate counts the rows of each distinct value
+       inside the bracket, with all rows below ``lo`` folded into one count;
+       a running sum over those few rows finds the first value whose rank
+       reaches ceil(p * n).
 
     A bracket that misses the answer (which the sketch's error bound rules out)
     fails the job rather than returning a wrong value.  Returns one row per
@@ -103,28 +104,27 @@ def lower_quantile(df: DataFrame, col: str, p: float = 0.5, group_cols: Sequence
         *keys, "_n", F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"),
         F.greatest(F.ceil(F.col("_n") * F.lit(p)), F.lit(1)).cast("bigint").alias("_k"),
     ).where(F.col("_n") > 0)
-    if keys:
-        tagged = lookup_join(base, bounds, on=keys, how="inner")
-    else:
-        tagged = attach_single(base, bounds)
-    in_bracket = (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
-    below = tagged.groupBy(*keys, "_n", "_k").agg(
-        F.sum((F.col("_v") < F.col("_lo")).cast("long")).alias("_below"),
-        F.sum(in_bracket.cast("long")).alias("_inside"),
+    tagged = lookup_join(base, bounds, on=keys, how="inner") if keys else attach_single(base, bounds)
+    # Rows above the bracket are dropped; rows below it share the null value.
+    counts = tagged.where(F.col("_v") <= F.col("_hi")).groupBy(
+        *keys, "_n", "_k", F.when(F.col("_v") >= F.col("_lo"), F.col("_v")).alias("_bv")
+    ).agg(F.count(F.lit(1)).alias("_c"))
+    group = Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))
+    running = group.orderBy(F.col("_bv").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = counts.select(
+        "*",
+        F.sum("_c").over(running).alias("_cum"),
+        F.coalesce(F.sum(F.when(F.col("_bv").isNull(), F.col("_c"))).over(group), F.lit(0)).alias("_below"),
+        F.sum("_c").over(group).alias("_upto_hi"),
     )
-    inside = tagged.where(in_bracket).groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(*keys).orderBy("_v") if keys else Window.orderBy("_v")
-    ranked = inside.withColumn("_cum", F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    joined = ranked.join(below, on=keys, how="inner") if keys else attach_single(ranked, below)
-    hit = joined.where(F.col("_below") + F.col("_cum") >= F.col("_k")).groupBy(
-        *keys, "_n", "_k", "_below", "_inside"
-    ).agg(F.min("_v").alias("_ans"))
+    hit = ranked.where(F.col("_bv").isNotNull() & (F.col("_cum") >= F.col("_k"))).groupBy(
+        *keys, "_n", "_k", "_below", "_upto_hi"
+    ).agg(F.min("_bv").alias("_ans"))
     checked = hit.select(
         *keys,
         F.col("_n").alias("n"),
         F.when(
-            (F.col("_below") < F.col("_k")) & (F.col("_below") + F.col("_inside") >= F.col("_k")),
-            F.col("_ans"),
+            (F.col("_below") < F.col("_k")) & (F.col("_upto_hi") >= F.col("_k")), F.col("_ans")
         ).otherwise(F.raise_error(F.lit("quantile bracket missed the answer"))).cast("double").alias(out),
     )
     if keys:

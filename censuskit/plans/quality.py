@@ -48,9 +48,13 @@ def upsert_latest_persons(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.compact()
 
 
-def pending_batches(landed: DataFrame, merged: DataFrame | None, limit: int) -> list[int]:
+def batch_list(landed: DataFrame) -> DataFrame:
+    """(batch_id, loaded_at): one row per landed batch."""
+    return landed.groupBy("batch_id").agg(F.min("loaded_at").alias("loaded_at"))
+
+
+def pending_batches(batches: DataFrame, merged: DataFrame | None, limit: int) -> list[int]:
     """The next ``limit`` unmerged batch ids in order of loaded_at (then batch_id)."""
-    batches = landed.groupBy("batch_id").agg(F.min("loaded_at").alias("loaded_at"))
     if merged is not None:
         batches = batches.join(merged, on="batch_id", how="left_anti")
     rows = bounded_rows(batches.orderBy("loaded_at", "batch_id").limit(limit).select("batch_id"),
@@ -59,7 +63,7 @@ def pending_batches(landed: DataFrame, merged: DataFrame | None, limit: int) ->
 
 
 def merge_next_batches(spark: SparkSession, landed: DataFrame, curated_dir: str,
-                       batches_per_run: int) -> int:
+                       batches_per_run: int, batches: DataFrame | None = None) -> int:
     """One run of the incremental merge; returns the number of batches merged.
 
     The run first records which batches it takes (its plan), then merges their
@@ -77,7 +81,8 @@ def merge_next_batches(spark: SparkSession, landed: DataFrame, curated_dir: str,
             workspace.committed_attempt(spark, f"{plans_dir}/run={r:012d}") for r in sorted(finished)
         ]
         merged = spark.read.parquet(*done_plans) if done_plans else None
-        ids = pending_batches(landed, merged, batches_per_run)
+        ids = pending_batches(batches if batches is not None else batch_list(landed), merged,
+                              batches_per_run)
         if not ids:
             return 0
         plan_df = spark.createDataFrame([(i,) for i in ids], "batch_id bigint").coalesce(1)
@@ -93,8 +98,11 @@ def incremental_person_merge(spark: SparkSession, data_dir: str,
     """Merge landed batches run by run into the curated table, then return it."""
     curated_dir = workspace.job_dir(spark, "curated_incremental", data_dir)
     landed = read_persons(spark, data_dir)
-    while merge_next_batches(spark, landed, curated_dir, batches_per_run) > 0:
+    # The batch list is small (one row per batch) and is computed once per call.
+    batches = batch_list(landed).cache()
+    while merge_next_batches(spark, landed, curated_dir, batches_per_run, batches) > 0:
         pass
+    batches.unpersist()
     return CuratedTable(spark, curated_dir).compact()
 
 

@@ -112,3 +112,19 @@ def approx_income_quantiles_by_state(spark: SparkSession, data_dir: str) -> Data
         clean_rows(spark, data_dir), TARGET, [0.25, 0.5, 0.75], ["q25", "q50", "q75"],
         group_cols=["st"], accuracy=1000,
     ).select("st", F.col("n").cast("bigint"), "q25", "q50", "q75")
+
+
+def weighted_income_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state: clean rows, the population they stand for (sum of person
+    weights) and the weight-averaged income, the survey's population estimate."""
+    clean = clean_rows(spark, data_dir)
+    w = F.col("pwgtp").cast("double")
+    stats = clean.groupBy("st").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("pwgtp").cast("bigint").alias("population"),
+        (F.sum(w * F.col(TARGET)) / F.sum(w)).alias("weighted_avg_income"),
+    )
+    labels = code_labels_for(spark, data_dir, "ST", "st", "state_label")
+    return lookup_join(stats, labels, on="st").select(
+        "st", "state_label", "n", "population", "weighted_avg_income"
+    )
