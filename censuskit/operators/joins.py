@@ -23,8 +23,11 @@ def lookup_join(big: DataFrame, small: DataFrame, on: Sequence[str] | str, how:
                 limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Join ``big`` with a lookup table, broadcasting it only when it is small.
 
-    The size check is a bounded count; above the limit the join is left to the
-    planner (sort-merge with adaptive skew handling).
+    Meant for lookup tables that are cheap to count (a dictionary read from
+    storage, an aggregate already reduced to a few rows).  The size check is a
+    bounded count; above the limit the join is left to the planner (sort-merge
+    with adaptive skew handling).  For a small side that is expensive to
+    compute, join plainly and let adaptive execution measure it at run time.
     """
     n = small.limit(limit + 1).count()
     side = F.broadcast(small) if n <= limit else small

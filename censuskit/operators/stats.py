@@ -12,8 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from censuskit.operators.joins import lookup_join
-
 # Accuracy of the quantile sketch (rank error about 1 / accuracy of the rows).
 SKETCH_ACCURACY = 10_000
 
@@ -104,7 +102,9 @@ def lower_quantile(df: DataFrame, col: str, p: float = 0.5, group_cols: Sequence
         *keys, "_n", F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"),
         F.greatest(F.ceil(F.col("_n") * F.lit(p)), F.lit(1)).cast("bigint").alias("_k"),
     ).where(F.col("_n") > 0)
-    tagged = lookup_join(base, bounds, on=keys, how="inner") if keys else attach_single(base, bounds)
+    # One bracket row per group: adaptive execution measures it at run time and
+    # broadcasts it when small, or splits a skewed group's partition otherwise.
+    tagged = base.join(bounds, on=keys, how="inner") if keys else attach_single(base, bounds)
     # Rows above the bracket are dropped; rows below it share the null value.
     counts = tagged.where(F.col("_v") <= F.col("_hi")).groupBy(
         *keys, "_n", "_k", F.when(F.col("_v") >= F.col("_lo"), F.col("_v")).alias("_bv")

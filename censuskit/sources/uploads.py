@@ -16,7 +16,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from censuskit.operators.joins import lookup_join
 
 # The columns a header must name, once each, in any order and case.
 HEADER_NAMES = ["SERIALNO", "SPORDER", "ST", "PUMA", "AGEP", "SCHL", "SEX", "RAC1P", "PINCP", "WAGP", "WKHP"]
@@ -86,7 +85,9 @@ def tag_lines(lines: DataFrame) -> DataFrame:
     so each stage's generated code stays small.
     """
     headers = parse_headers(lines)
-    split = lookup_join(lines, headers, on="upload_id", how="left").withColumn(
+    # One header row per file; adaptive execution broadcasts it when small and
+    # splits the partition of a very large file otherwise.
+    split = lines.join(headers, on="upload_id", how="left").withColumn(
         "_fields", F.transform(_fields(F.col("line")), lambda x: F.trim(x))
     )
     staged = split.select(
