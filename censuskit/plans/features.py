@@ -66,7 +66,13 @@ def prepare_features(spark: SparkSession, data_dir: str) -> Prepared:
         spark, f"{base}/dictionary", lambda: category_dictionary(clean()).coalesce(1)
     )
     index = indexer_from_dictionary(dictionary)
-    table = workspace.step(spark, f"{base}/table", lambda: spread(build_features(clean(), index)))
+
+    def build_table() -> DataFrame:
+        # The dictionary already counts the clean rows (once per column).
+        rows = dictionary.where(F.col("column") == CATEGORICAL_COLUMNS[0]).agg(F.sum("n")).first()[0]
+        return spread(build_features(clean(), index), rows=int(rows or 0))
+
+    table = workspace.step(spark, f"{base}/table", build_table)
     return Prepared(table, index)
 
 
