@@ -41,8 +41,8 @@ def describe_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     ).select(
         "column",
         F.col("count").cast("bigint").alias("count"),
-        # A null stddev of a single row, not NaN.
-        *[F.col(c).cast("double").alias(c) for c in ["mean"]],
+        F.col("mean").cast("double").alias("mean"),
+        # A single row has a null standard deviation, not NaN.
         F.when(F.col("count") >= 2, F.col("stddev")).cast("double").alias("stddev"),
         F.col("min").cast("double").alias("min"),
         F.col("max").cast("double").alias("max"),

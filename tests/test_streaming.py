@@ -58,3 +58,46 @@ def test_validation_totals_and_daily_counts(spark, fresh_workdir):
         return (T0 + dt.timedelta(days=offset)).date()
 
     assert days == {(day(-5), 2, 2), (day(-4), 1, 1), (day(-200), 1, 1), (day(-3), 1, 2)}
+
+
+def test_upload_stream_equals_batch_parse(spark, fresh_workdir):
+    from censuskit.sources.uploads import parse_lines
+    from tests.test_uploads import MADE_UP, T0 as UPLOAD_T0, as_rows
+
+    rows = [(uid, "f.csv", no, text, UPLOAD_T0) for uid, no, text in as_rows(MADE_UP)]
+    schema = "upload_id bigint, file_name string, line_no int, line string, received_at timestamp"
+    root = f"{fresh_workdir}/uploads"
+    for i, uid_group in enumerate([[1], [2, 3], [4]]):
+        part = spark.createDataFrame([r for r in rows if r[0] in uid_group], schema).coalesce(1)
+        workspace.write_once(part, f"{root}/landing/arrival-{i}")
+        S.start_upload_parse(S.upload_stream(spark, f"{root}/landing/*/*"), f"{root}/out",
+                             f"{root}/ckpt").awaitTermination()
+    accepted, rejected = parse_lines(spark.createDataFrame(rows, schema))
+    def keys(df):
+        return sorted((r.upload_id, r.line_no) for r in df.collect())
+
+    assert keys(S.read_upload_accepted(spark, f"{root}/out")) == keys(accepted)
+    assert sorted((r.upload_id, r.line_no, r.reason) for r in S.read_upload_rejected(spark, f"{root}/out").collect()) == \
+        sorted((r.upload_id, r.line_no, r.reason) for r in rejected.collect())
+
+
+def test_stream_scores_match_batch_scores(spark, fresh_workdir, small_dir):
+    from pyspark.ml import PipelineModel
+
+    from censuskit.operators.prepare import clean_persons
+    from censuskit.plans.scoring import forest_scoring_pipeline
+    from censuskit.sources.tables import read_persons
+
+    path = forest_scoring_pipeline(spark, small_dir)
+    persons = read_persons(spark, small_dir)
+    root = f"{fresh_workdir}/scoring"
+    ids = sorted(r.batch_id for r in persons.select("batch_id").distinct().collect())
+    for i, chunk in enumerate([ids[:1], ids[1:]]):
+        workspace.write_once(persons.where(persons.batch_id.isin(chunk)), f"{root}/landing/arrival-{i}")
+        S.start_scoring(S.person_stream(spark, f"{root}/landing/*/*"), path, f"{root}/out",
+                        f"{root}/ckpt").awaitTermination()
+    streamed = S.read_scored(spark, f"{root}/out")
+    batch = PipelineModel.load(path).transform(clean_persons(persons))
+    assert streamed.count() == batch.count()
+    cols = ["serialno", "sporder", "batch_id", "prediction"]
+    assert streamed.select(*cols).exceptAll(batch.select(*cols)).count() == 0
