@@ -69,26 +69,68 @@ def approx_quantiles(df: DataFrame, col: str, probs: Sequence[float], names: Seq
     )
 
 
+# Largest number of rows a bracket may hold before it is narrowed once more.
+MAX_BRACKET_ROWS = 2_000_000
+# Quantiles of the bracket rows used to narrow it.
+REFINE_GRID = 200
+
+
+def _group_window(keys: list[str]) -> Window:
+    return Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))
+
+
+def _join_groups(df: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
+    # One row per group: adaptive execution measures it at run time and
+    # broadcasts it when small, or splits a skewed group's partition otherwise.
+    return df.join(groups, on=keys, how="inner") if keys else attach_single(df, groups)
+
+
+def _refine(base: DataFrame, bounds: DataFrame, keys: list[str], accuracy: int) -> DataFrame:
+    """Narrow each group's [lo, hi] with a grid of sketch quantiles of the rows inside it."""
+    tagged = _join_groups(base, bounds, keys)
+    inside = (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
+    grid = [i / REFINE_GRID for i in range(REFINE_GRID + 1)]
+    stats = tagged.groupBy(*keys, "_n", "_k", "_lo", "_hi").agg(
+        F.sum((F.col("_v") < F.col("_lo")).cast("long")).alias("_below"),
+        F.sum(inside.cast("long")).alias("_inside"),
+        F.percentile_approx(F.when(inside, F.col("_v")), grid, accuracy).alias("_g"),
+    )
+    # Grid cell holding the wanted rank, widened by two cells each way for the sketch's error.
+    pos = (F.col("_k") - F.col("_below")) / F.col("_inside") * F.lit(REFINE_GRID)
+    cell = F.floor(pos).cast("int")
+    lo_i = F.greatest(cell - 2, F.lit(0)) + 1
+    hi_i = F.least(cell + 3, F.lit(REFINE_GRID)) + 1
+    ok = (F.col("_below") < F.col("_k")) & (F.col("_below") + F.col("_inside") >= F.col("_k"))
+    return stats.select(
+        *keys, "_n", "_k",
+        F.when(ok & (lo_i > 1), F.element_at("_g", lo_i)).otherwise(F.col("_lo")).alias("_lo"),
+        F.when(ok & (hi_i <= REFINE_GRID), F.element_at("_g", hi_i)).otherwise(F.col("_hi")).alias("_hi"),
+    )
+
+
 def lower_quantile(df: DataFrame, col: str, p: float = 0.5, group_cols: Sequence[str] = (),
-                   out: str = "value", accuracy: int = SKETCH_ACCURACY) -> DataFrame:
+                   out: str = "value", accuracy: int = SKETCH_ACCURACY,
+                   max_bracket_rows: int = MAX_BRACKET_ROWS) -> DataFrame:
     """Exact lower quantile per group: the value at rank ceil(p * n), repeats counted.
 
     For p = 0.5 this is the lower median: values 1, 2, 3, 4 give 2.
 
-    The exact answer is found in two scans without gathering a group in one
-    place:
+    The exact answer is found without gathering a group in one place:
 
     1. a mergeable sketch per group brackets the answer in [lo, hi], a value
        range that covers only a few thousandths of the group's rows;
-    2. one map-side combined aggregate counts the rows of each distinct value
+    2. when the largest group's bracket could exceed ``max_bracket_rows``, one
+       more scan sketches the rows inside each bracket on a grid of quantiles
+       and narrows the bracket to a few grid cells (about 1/40 of it);
+    3. one map-side combined aggregate counts the rows of each distinct value
        inside the bracket, with all rows below ``lo`` folded into one count;
-       a running sum over those few rows finds the first value whose rank
-       reaches ceil(p * n).
+       a running sum over those rows finds the first value whose rank reaches
+       ceil(p * n).
 
-    A bracket that misses the answer (which the sketch's error bound rules out)
-    fails the job rather than returning a wrong value.  Returns one row per
-    group with ``n`` and ``out``; without groups, one row whose value is null
-    when there are no rows.
+    A bracket that misses the answer (which the sketches' error bounds rule
+    out) fails the job rather than returning a wrong value.  Returns one row
+    per group with ``n`` and ``out``; without groups, one row whose value is
+    null when there are no rows.
     """
     margin = min(0.5, 10.0 / accuracy)
     keys = list(group_cols)
@@ -102,14 +144,17 @@ def lower_quantile(df: DataFrame, col: str, p: float = 0.5, group_cols: Sequence
         *keys, "_n", F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"),
         F.greatest(F.ceil(F.col("_n") * F.lit(p)), F.lit(1)).cast("bigint").alias("_k"),
     ).where(F.col("_n") > 0)
-    # One bracket row per group: adaptive execution measures it at run time and
-    # broadcasts it when small, or splits a skewed group's partition otherwise.
-    tagged = base.join(bounds, on=keys, how="inner") if keys else attach_single(base, bounds)
+    if max_bracket_rows is not None:
+        bounds = bounds.cache()
+        biggest = bounds.agg(F.max("_n")).first()[0] or 0
+        if biggest * 2 * margin > max_bracket_rows:
+            bounds = _refine(base, bounds, keys, accuracy).cache()
+    tagged = _join_groups(base, bounds, keys)
     # Rows above the bracket are dropped; rows below it share the null value.
     counts = tagged.where(F.col("_v") <= F.col("_hi")).groupBy(
         *keys, "_n", "_k", F.when(F.col("_v") >= F.col("_lo"), F.col("_v")).alias("_bv")
     ).agg(F.count(F.lit(1)).alias("_c"))
-    group = Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))
+    group = _group_window(keys)
     running = group.orderBy(F.col("_bv").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
     ranked = counts.select(
         "*",

@@ -64,3 +64,18 @@ def test_approx_quantiles_rank_within_one_percent(spark):
 def test_empty_approx_quantile_is_null(spark):
     r = approx_quantiles(spark.createDataFrame([], "v double"), "v", [0.5], ["m"]).first()
     assert r["m"] is None
+
+
+@pytest.mark.parametrize("p", [0.01, 0.5, 0.97])
+def test_refined_bracket_gives_the_same_exact_quantile(spark, p):
+    rng = random.Random(11)
+    data = [("hot", float(rng.randint(0, 50000))) for _ in range(40000)]
+    data += [("cold", float(rng.randint(0, 9))) for _ in range(50)] + [("tie", 4.0)] * 30
+    df = spark.createDataFrame(data, "g string, v double").repartition(5)
+    got = {r.g: r.value for r in lower_quantile(df, "v", p, ["g"], max_bracket_rows=1).collect()}
+    for g in ["hot", "cold", "tie"]:
+        vals = sorted(v for k, v in data if k == g)
+        assert got[g] == vals[max(1, math.ceil(p * len(vals))) - 1], g
+    one = lower_quantile(df, "v", p, max_bracket_rows=1).first()
+    vals = sorted(v for _, v in data)
+    assert one["value"] == vals[max(1, math.ceil(p * len(vals))) - 1]
