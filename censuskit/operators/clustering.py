@@ -8,7 +8,7 @@ a point x to the members of cluster C is
 
 so one aggregate per cluster (count, coordinate sums, sum of squared norms)
 replaces every pairwise distance.  Those k rows are the only data that reach
-the driver; the per-row scores are then one projection over the data.
+the Spark driver; the per-row scores are then one projection over the data.
 """
 
 from __future__ import annotations

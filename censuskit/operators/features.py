@@ -62,7 +62,7 @@ class CategoryIndex:
 def indexer_from_dictionary(dictionary: DataFrame,
                             cols: Sequence[str] = tuple(CATEGORICAL_COLUMNS),
                             suffix: str = "_idx") -> CategoryIndex:
-    """Build the indexer from a dictionary table; only the ranked labels reach the driver.
+    """Build the indexer from a dictionary table; only the ranked labels reach the Spark driver.
 
     The number of labels is bounded by the code lists (checked against
     ``MAX_CATEGORIES``), not by the number of rows.

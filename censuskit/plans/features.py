@@ -46,8 +46,8 @@ class Prepared:
 
 
 def clean_typed_persons(persons: DataFrame) -> DataFrame:
-    """Clean rows with the row identity and the five analysis values as doubles."""
-    return cast_double(clean_persons(persons)).select(*ROW_ID, *ANALYSIS_COLUMNS)
+    """Clean rows with the row identity, the state and the five analysis values as doubles."""
+    return cast_double(clean_persons(persons)).select(*ROW_ID, "st", *ANALYSIS_COLUMNS)
 
 
 def build_features(clean: DataFrame, index: CategoryIndex) -> DataFrame:

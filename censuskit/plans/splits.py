@@ -58,7 +58,7 @@ def split_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median-income class balance on each side of the keyed split.
 
     The threshold is the exact lower median of the training side and stays a
-    one-row DataFrame, so it never passes through the driver.
+    one-row DataFrame, so it never passes through the Spark driver.
     """
     sides = keyed_split_column(clean_rows(spark, data_dir)).select("split", TARGET)
     median = lower_quantile(sides.where(F.col("split") == "train"), TARGET, 0.5, out="threshold")
