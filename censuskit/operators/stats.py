@@ -90,7 +90,7 @@ def _refine(base: DataFrame, bounds: DataFrame, keys: list[str], accuracy: int)
     tagged = _join_groups(base, bounds, keys)
     inside = (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
     grid = [i / REFINE_GRID for i in range(REFINE_GRID + 1)]
-    stats = tagged.groupBy(*keys, "_n", "_k", "_lo", "_hi").agg(
+    stats = tagged.groupBy(*keys, "_n", "_mean", "_k", "_lo", "_hi").agg(
         F.sum((F.col("_v") < F.col("_lo")).cast("long")).alias("_below"),
         F.sum(inside.cast("long")).alias("_inside"),
         F.percentile_approx(F.when(inside, F.col("_v")), grid, accuracy).alias("_g"),
@@ -102,7 +102,7 @@ def _refine(base: DataFrame, bounds: DataFrame, keys: list[str], accuracy: int)
     hi_i = F.least(cell + 3, F.lit(REFINE_GRID)) + 1
     ok = (F.col("_below") < F.col("_k")) & (F.col("_below") + F.col("_inside") >= F.col("_k"))
     return stats.select(
-        *keys, "_n", "_k",
+        *keys, "_n", "_mean", "_k",
         F.when(ok & (lo_i > 1), F.element_at("_g", lo_i)).otherwise(F.col("_lo")).alias("_lo"),
         F.when(ok & (hi_i <= REFINE_GRID), F.element_at("_g", hi_i)).otherwise(F.col("_hi")).alias("_hi"),
     )
@@ -110,7 +110,7 @@ def _refine(base: DataFrame, bounds: DataFrame, keys: list[str], accuracy: int)
 
 def lower_quantile(df: DataFrame, col: str, p: float = 0.5, group_cols: Sequence[str] = (),
                    out: str = "value", accuracy: int = SKETCH_ACCURACY,
-                   max_bracket_rows: int = MAX_BRACKET_ROWS) -> DataFrame:
+                   max_bracket_rows: int = MAX_BRACKET_ROWS, mean_out: str | None = None) -> DataFrame:
     """Exact lower quantile per group: the value at rank ceil(p * n), repeats counted.
 
     For p = 0.5 this is the lower median: values 1, 2, 3, 4 give 2.
@@ -130,7 +130,8 @@ def lower_quantile(df: DataFrame, col: str, p: float = 0.5, group_cols: Sequence
     A bracket that misses the answer (which the sketches' error bounds rule
     out) fails the job rather than returning a wrong value.  Returns one row
     per group with ``n`` and ``out``; without groups, one row whose value is
-    null when there are no rows.
+    null when there are no rows.  With ``mean_out`` the group's mean comes
+    along from the sketch pass, saving a separate aggregation.
     """
     margin = min(0.5, 10.0 / accuracy)
     keys = list(group_cols)
@@ -138,10 +139,11 @@ def lower_quantile(df: DataFrame, col: str, p: float = 0.5, group_cols: Sequence
     base = df.select(*keys, v.alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
     bounds_aggs = [
         F.count(F.lit(1)).alias("_n"),
+        F.avg("_v").alias("_mean"),
         F.percentile_approx("_v", [max(0.0, p - margin), min(1.0, p + margin)], accuracy).alias("_b"),
     ]
     bounds = (base.groupBy(*keys).agg(*bounds_aggs) if keys else base.agg(*bounds_aggs)).select(
-        *keys, "_n", F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"),
+        *keys, "_n", "_mean", F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"),
         F.greatest(F.ceil(F.col("_n") * F.lit(p)), F.lit(1)).cast("bigint").alias("_k"),
     ).where(F.col("_n") > 0)
     if max_bracket_rows is not None:
@@ -152,7 +154,7 @@ def lower_quantile(df: DataFrame, col: str, p: float = 0.5, group_cols: Sequence
     tagged = _join_groups(base, bounds, keys)
     # Rows above the bracket are dropped; rows below it share the null value.
     counts = tagged.where(F.col("_v") <= F.col("_hi")).groupBy(
-        *keys, "_n", "_k", F.when(F.col("_v") >= F.col("_lo"), F.col("_v")).alias("_bv")
+        *keys, "_n", "_mean", "_k", F.when(F.col("_v") >= F.col("_lo"), F.col("_v")).alias("_bv")
     ).agg(F.count(F.lit(1)).alias("_c"))
     group = _group_window(keys)
     running = group.orderBy(F.col("_bv").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
@@ -163,11 +165,12 @@ def lower_quantile(df: DataFrame, col: str, p: float = 0.5, group_cols: Sequence
         F.sum("_c").over(group).alias("_upto_hi"),
     )
     hit = ranked.where(F.col("_bv").isNotNull() & (F.col("_cum") >= F.col("_k"))).groupBy(
-        *keys, "_n", "_k", "_below", "_upto_hi"
+        *keys, "_n", "_mean", "_k", "_below", "_upto_hi"
     ).agg(F.min("_bv").alias("_ans"))
     checked = hit.select(
         *keys,
         F.col("_n").alias("n"),
+        *([F.col("_mean").alias(mean_out)] if mean_out else []),
         F.when(
             (F.col("_below") < F.col("_k")) & (F.col("_upto_hi") >= F.col("_k")), F.col("_ans")
         ).otherwise(F.raise_error(F.lit("quantile bracket missed the answer"))).cast("double").alias(out),

@@ -64,10 +64,9 @@ def income_summary_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _grouped_income_with_median(spark: SparkSession, data_dir: str, col: str) -> DataFrame:
+    """Per group: rows, mean and lower median of income, from the median's two scans."""
     clean = clean_rows(spark, data_dir)
-    stats = clean.groupBy(col).agg(F.count(F.lit(1)).alias("n"), F.avg(TARGET).alias("avg_income"))
-    medians = lower_quantile(clean, TARGET, 0.5, [col], out="median_income").drop("n")
-    return stats.join(medians, on=col, how="left")
+    return lower_quantile(clean, TARGET, 0.5, [col], out="median_income", mean_out="avg_income")
 
 
 def income_summary_by_education(spark: SparkSession, data_dir: str) -> DataFrame:
