@@ -19,6 +19,16 @@ def bounded_rows(df: DataFrame, limit: int, what: str) -> list:
     return rows
 
 
+def materialize_small(df: DataFrame, limit: int, what: str) -> DataFrame:
+    """A small summary table as a local relation, so later steps do not recompute it.
+
+    Only for tables with a proven size bound (such as confusion counts, at most
+    classes x classes rows); the bound is checked before anything is collected.
+    """
+    rows = bounded_rows(df, limit, what)
+    return df.sparkSession.createDataFrame(rows, df.schema)
+
+
 def lookup_join(big: DataFrame, small: DataFrame, on: Sequence[str] | str, how: str = "left",
                 limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Join ``big`` with a lookup table, broadcasting it only when it is small.

@@ -13,8 +13,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from censuskit.operators.joins import materialize_small
 from censuskit.operators.stats import attach_single
 
+# Largest number of classes a classification report accepts.
+MAX_CLASSES = 1_000
+
 
 def regression_metrics(df: DataFrame, label: str, predictions: dict[str, str]) -> DataFrame:
     """(model, n, rmse, r2) for each named prediction column, from one scan.
@@ -81,12 +85,18 @@ def confusion_counts(df: DataFrame, label: str, prediction: str) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("n"))
 
 
+def _small(confusion: DataFrame) -> DataFrame:
+    return materialize_small(confusion, MAX_CLASSES * MAX_CLASSES, "confusion counts")
+
+
 def per_class(confusion: DataFrame) -> DataFrame:
     """Per class seen as a label or a prediction: support, predicted, precision, recall, f1.
 
     Precision is 0 for a class never predicted; recall is null for a class
     never labelled, and so is its F1; F1 is 0 when precision and recall are 0.
+    The confusion counts are computed once and the rest works on their few rows.
     """
+    confusion = _small(confusion)
     support = confusion.groupBy(F.col("label").alias("class")).agg(F.sum("n").alias("support"))
     predicted = confusion.groupBy(F.col("prediction").alias("class")).agg(F.sum("n").alias("predicted"))
     hits = confusion.where(F.col("label") == F.col("prediction")).select(
@@ -111,6 +121,7 @@ def per_class(confusion: DataFrame) -> DataFrame:
 
 def class_report(confusion: DataFrame, metric_label: float = 0.0) -> DataFrame:
     """One row: accuracy, support-weighted F1, and precision and recall of one class."""
+    confusion = _small(confusion)
     classes = per_class(confusion)
     totals = confusion.agg(
         F.sum("n").alias("_total"),

@@ -7,13 +7,12 @@ from the small, fixed code dictionary joined after aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from censuskit.operators.joins import lookup_join
 from censuskit.operators.stats import (
     approx_quantiles,
-    attach_single,
     column_max,
     describe_columns,
     lower_quantile,
@@ -72,8 +71,9 @@ def _grouped_income_with_median(spark: SparkSession, data_dir: str, col: str) ->
 def income_summary_by_education(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per education level: rows, share of clean rows, mean and lower-median income."""
     grouped = _grouped_income_with_median(spark, data_dir, "schl")
-    total = grouped.agg(F.sum("n").alias("_total"))
-    with_share = attach_single(grouped, total).withColumn("share", F.col("n") / F.col("_total"))
+    # The grouped result holds one row per education level, so the total is a
+    # window over those few rows rather than a second pass over the data.
+    with_share = grouped.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy()))
     labels = code_labels_for(spark, data_dir, "SCHL", "schl", "schl_label")
     return lookup_join(with_share, labels, on="schl").select(
         "schl", "schl_label", "n", "share", "avg_income", "median_income"
