@@ -14,9 +14,8 @@ from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.sql import SparkSession
 
 from censuskit import workspace
-from censuskit.operators import models as M
-from censuskit.operators.sampling import keyed_split
 from censuskit.plans.features import prepare_features
+from censuskit.plans.models import keyed_model
 from censuskit.schema import CATEGORICAL_COLUMNS
 
 
@@ -31,8 +30,7 @@ def forest_scoring_pipeline(spark: SparkSession, data_dir: str) -> str:
 
     def fit() -> PipelineModel:
         prepared = prepare_features(spark, data_dir)
-        train, _ = keyed_split(prepared.table)
-        forest = M.random_forest(train, max_categories=prepared.max_categories)
+        forest = keyed_model(spark, data_dir, "RF")
         assembler = VectorAssembler(
             inputCols=["agep__dbl", "sex_idx", "rac1p_idx", "schl_idx"], outputCol="features",
             handleInvalid="error",
