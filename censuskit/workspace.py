@@ -19,6 +19,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from censuskit import __version__
+
 WORKDIR_SETTING = "censuskit.workdir"
 SUCCESS = "_SUCCESS"
 DONE = "_DONE"
@@ -54,9 +56,13 @@ def fingerprint(*parts: object) -> str:
 
 
 def job_dir(spark: SparkSession, job: str, *scope: object) -> str:
-    """Folder of one job over one input, e.g. ``<root>/features/<hash of source>``."""
+    """Folder of one job over one input, e.g. ``<root>/features/<hash of source>``.
+
+    The hash covers the library version too, so tables written by another
+    version of the jobs are never mistaken for finished steps.
+    """
     scoped = [os.path.abspath(s) if isinstance(s, str) and os.path.exists(s) else s for s in scope]
-    return f"{work_root(spark)}/{job}/{fingerprint(*scoped)}"
+    return f"{work_root(spark)}/{job}/{fingerprint(__version__, *scoped)}"
 
 
 def _fs(spark: SparkSession, path: str):
