@@ -73,3 +73,25 @@ def test_state_quartiles_are_ordered_data_values(spark, small_dir, col):
     for r in q:
         assert r.q25 <= r.q50 <= r.q75
         assert {r.q25, r.q50, r.q75} <= values
+
+
+def test_whole_run_resumes_after_a_stop_without_refitting(spark, fresh_workdir, small_dir, monkeypatch):
+    original = M.linear_svc
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped while fitting the classifier")
+
+    monkeypatch.setattr(M, "linear_svc", stop)
+    with pytest.raises(RuntimeError):
+        analysis.income_analysis_run(spark, small_dir).collect()
+    monkeypatch.setattr(M, "linear_svc", original)
+
+    def refit(*args, **kwargs):
+        raise AssertionError("a finished step was redone")
+
+    for name in ["linear_regression", "decision_tree", "random_forest", "gradient_boosting"]:
+        monkeypatch.setattr(M, name, refit)
+    rows = analysis.income_analysis_run(spark, small_dir).collect()
+    assert len(rows) == 15
+    figures = {(r.analysis, r.model, r.metric) for r in rows}
+    assert ("classification", "svm", "recall") in figures and ("regression", "GBT", "r2") in figures
