@@ -95,3 +95,20 @@ def test_whole_run_resumes_after_a_stop_without_refitting(spark, fresh_workdir,
     assert len(rows) == 15
     figures = {(r.analysis, r.model, r.metric) for r in rows}
     assert ("classification", "svm", "recall") in figures and ("regression", "GBT", "r2") in figures
+
+
+def test_assignments_are_nearest_saved_centres(spark, fresh_workdir, small_dir):
+    centres: dict[int, dict[str, float]] = {}
+    for r in segments.kmeans_centers(spark, small_dir).collect():
+        centres.setdefault(r.cluster, {})[r.feature] = r.value
+    slots = ["agep", "sex_idx", "rac1p_idx", "schl_idx"]
+    table = prepare_features(spark, small_dir).table.select(
+        "serialno", "sporder", "batch_id", *slots).collect()
+    assigned = segments.kmeans_assignments(spark, small_dir).collect()
+    assert len(assigned) == len(table)
+    features = {(r.serialno, r.sporder, r.batch_id): [r[s] for s in slots] for r in table}
+    for r in assigned:
+        x = features[(r.serialno, r.sporder, r.batch_id)]
+        dist = {c: sum((x[i] - centres[c][s]) ** 2 for i, s in enumerate(slots)) for c in centres}
+        best = min(dist.values())
+        assert dist[r.cluster] <= best + 1e-6 * max(1.0, best)
