@@ -42,3 +42,19 @@ def test_missing_path_fails(spark):
 def test_missing_column_fails(spark):
     with pytest.raises(ValueError):
         read_person_csv(spark, write("serialno,sporder\n1,1\n"))
+
+
+def test_exact_round_trip_of_the_person_table(spark, small_dir):
+    from censuskit.sources.tables import read_persons
+
+    persons = read_persons(spark, small_dir)
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/csv"
+    persons.write.options(
+        header="true", quote='"', escape='"', nullValue="", emptyValue='""',
+        ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false",
+        timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    ).csv(folder)
+    back = read_person_csv(spark, folder)
+    assert back.schema.simpleString() == persons.schema.simpleString()
+    assert back.count() == persons.count()
+    assert back.exceptAll(persons).count() == 0 and persons.exceptAll(back).count() == 0
