@@ -75,6 +75,19 @@ MAX_BRACKET_ROWS = 2_000_000
 REFINE_GRID = 200
 
 
+# Bracket tables with at most this many groups are held as local relations.
+MAX_PINNED_GROUPS = 100_000
+
+
+def _pin(bounds: DataFrame) -> DataFrame:
+    """Compute the bracket table once: as a local relation when it has a bounded
+    number of groups, else cached."""
+    rows = bounds.limit(MAX_PINNED_GROUPS + 1).collect()
+    if len(rows) <= MAX_PINNED_GROUPS:
+        return bounds.sparkSession.createDataFrame(rows, bounds.schema)
+    return bounds.cache()
+
+
 def _group_window(keys: list[str]) -> Window:
     return Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))
 
@@ -147,10 +160,10 @@ def lower_quantile(df: DataFrame, col: str, p: float = 0.5, group_cols: Sequence
         F.greatest(F.ceil(F.col("_n") * F.lit(p)), F.lit(1)).cast("bigint").alias("_k"),
     ).where(F.col("_n") > 0)
     if max_bracket_rows is not None:
-        bounds = bounds.cache()
+        bounds = _pin(bounds)
         biggest = bounds.agg(F.max("_n")).first()[0] or 0
         if biggest * 2 * margin > max_bracket_rows:
-            bounds = _refine(base, bounds, keys, accuracy).cache()
+            bounds = _pin(_refine(base, bounds, keys, accuracy))
     tagged = _join_groups(base, bounds, keys)
     # Rows above the bracket are dropped; rows below it share the null value.
     counts = tagged.where(F.col("_v") <= F.col("_hi")).groupBy(
