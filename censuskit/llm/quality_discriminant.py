@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from censuskit.llm.hashing import SubstringHash
-from censuskit.llm.shared import row_chunks, utf8
+from censuskit.llm.shared import row_chunks, utf8, word_spans
 
 STATISTICS = [
     "bytes", "words", "word_length", "word_spread", "variety", "commonest", "repeated", "upper", "digits", "stops", "signs", "lines", "short_words", "accents",
@@ -30,7 +30,6 @@ KIND = np.zeros(256, np.uint8)  # 1 upper case, 2 digit, 3 sentence sign, 4 othe
 KIND[33:127] = 4
 KIND[np.arange(65, 91)], KIND[np.arange(97, 123)], KIND[np.arange(48, 58)] = 1, 0, 2
 KIND[np.frombuffer(b".,;:!?'\"-()", np.uint8)], KIND[10], KIND[128:] = 3, 5, 6
-SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
 
 
 def statistics(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -38,15 +37,8 @@ def statistics(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     n, size = len(offsets) - 1, np.diff(offsets)
     row = np.repeat(np.arange(n), size)
     kinds = np.bincount(row * 8 + KIND[data], minlength=n * 8).reshape(n, 8)
-    inside = ~SPACE[data]
-    first, last = inside.copy(), inside.copy()  # of each word; rows never share one
-    starts = offsets[:-1][size > 0]
-    first[1:] &= ~inside[:-1]
-    first[starts] = inside[starts]
-    last[:-1] &= ~inside[1:]
-    last[offsets[1:][size > 0] - 1] = inside[offsets[1:][size > 0] - 1]
-    begin, end = np.flatnonzero(first), np.flatnonzero(last) + 1
-    owner, length = row[begin], end - begin
+    begin, end, owner = word_spans(data, offsets)
+    length = end - begin
     hashes = SubstringHash(data)(begin, end) if len(begin) else np.zeros(0, np.uint64)
     words = np.bincount(owner, minlength=n)
     same = np.zeros(len(begin), bool)

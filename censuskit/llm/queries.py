@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from censuskit.llm import curve_packing, exact_duplicates, forced_boundaries, language_codes, quality_discriminant
+from censuskit.llm import curve_packing, exact_duplicates, forced_boundaries, language_codes, near_duplicates, quality_discriminant
 from censuskit.llm.shared import ship_package, written
 
 END_OF_DOCUMENT = 2
@@ -70,3 +70,8 @@ def identify_language(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which document of each group of equal texts stays."""
     return exact_duplicates.find_duplicates(table(spark, data_dir, "documents"))
+
+
+def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share three quarters of their five-word shingles."""
+    return near_duplicates.find_near_duplicates(table(spark, data_dir, "documents"))

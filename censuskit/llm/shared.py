@@ -68,3 +68,20 @@ def row_chunks(offsets: np.ndarray, limit: int = CHUNK_BYTES) -> Iterator[tuple[
         last = min(rows, max(last, first + 1))
         yield first, last
         first = last
+
+
+WHITE_SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
+
+
+def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Begin, end and row of every word; words are separated by ASCII white space and never span rows."""
+    inside = np.zeros(len(data) + 1, bool)
+    inside[:-1] = ~WHITE_SPACE[data]
+    starts, ends = inside.copy(), inside.copy()
+    starts[1:] &= ~inside[:-1]
+    ends[:-1] &= ~inside[1:]
+    starts[offsets] = inside[offsets]
+    last = offsets[offsets > 0] - 1
+    ends[last] = inside[last]
+    begin = np.flatnonzero(starts)
+    return begin, np.flatnonzero(ends) + 1, np.searchsorted(offsets, begin, "right") - 1
