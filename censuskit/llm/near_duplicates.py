@@ -178,16 +178,37 @@ def find_links(df: DataFrame, sets: DataFrame, text: str, id_column: str) -> Dat
     return dealt.groupBy("_group", "_pair").applyInPandas(_linked, "a long, b long")
 
 
-def find_near_duplicates(df: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per document: id, ``n_shingles``, ``component_id`` and ``kept`` (its id is the component's)."""
+def grouped_rows(df: DataFrame, id_column: str, text: str) -> DataFrame:
+    """Per row ``_id``, ``_key``, ``n_shingles``, its ``_component`` (null without words) and the component's smallest id."""
     rows = written(sketch(df, id_column, text), "sketches")
-    sets = written(
-        rows.filter("_set is not null").groupBy("_set").agg(F.min("_id").alias("_first"), F.max(F.struct("_key", "_signature")).alias("x")).select("_set", "_first", "x.*"), "sets"
-    )
+    first = F.max(F.struct("_key", "_signature")).alias("x")
+    sets = rows.filter("_set is not null").groupBy("_set").agg(F.min("_id").alias("_first"), first).select("_set", "_first", "x.*")
+    sets = written(sets, "sets")
     links = connected_components(find_links(df, sets, text, id_column))
     member = sets.join(links.withColumnRenamed("node", "_set"), "_set", "left").select("_set", "_first", F.coalesce("component", "_set").alias("_component"))
     least = member.groupBy("_component").agg(F.min("_first").alias("component_id"))
-    named = member.join(least, "_component").select("_set", "component_id")
-    component = F.when(F.col("_set").isNull(), F.col("_id")).otherwise(F.col("component_id"))
-    out = rows.join(named, "_set", "left").select(F.col("_id").alias(id_column), "n_shingles", component.alias("component_id"))
+    named = member.join(least, "_component").select("_set", "_component", "component_id")
+    return rows.join(named, "_set", "left").select("_id", "_key", "n_shingles", "_component", "component_id")
+
+
+def find_near_duplicates(df: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
+    """One row per document: id, ``n_shingles``, ``component_id`` and ``kept`` (its id is the component's)."""
+    component = F.when(F.col("_component").isNull(), F.col("_id")).otherwise(F.col("component_id"))
+    out = grouped_rows(df, id_column, text).select(F.col("_id").alias(id_column), "n_shingles", component.alias("component_id"))
     return out.withColumn("kept", F.col(id_column).eqNullSafe(F.col("component_id")))
+
+
+def drop_near_duplicates(df: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
+    """The rows of ``df`` without all but one of each component: the one with the smallest id.
+
+    Only rows that have a near duplicate are shuffled.
+    """
+    rows = written(grouped_rows(df, id_column, text).filter("_component is not null").select("_key", "_component"), "components")
+    several = rows.groupBy("_component").agg(F.count("*").alias("n")).filter("n > 1").select("_component")
+    several = written(rows.join(several, "_component").distinct(), "near-duplicates")
+    keyed = df.select(F.struct(*df.columns).alias("_row"), row_key(id_column, text).alias("_key"))
+    keyed = keyed.withColumn("_hit", held_keys(several, "_key")("_key"))
+    group = F.coalesce("_component", "_key")
+    order = F.struct(F.col(f"_row.{id_column}").isNull(), F.col(f"_row.{id_column}"))
+    best = keyed.filter("_hit").join(several, "_key", "left").groupBy(group).agg(F.min_by("_row", order).alias("_row"))
+    return keyed.filter("not _hit").select("_row.*").unionByName(best.select("_row.*"))

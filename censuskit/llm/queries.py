@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from censuskit.llm import curve_packing, exact_duplicates, forced_boundaries, language_codes, near_duplicates, quality_discriminant
+from censuskit.llm import binary_search, curve_packing, exact_duplicates, forced_boundaries, language_codes, near_duplicates, quality_discriminant, repeated_passages
 from censuskit.llm.shared import ship_package, written
 
 END_OF_DOCUMENT = 2
@@ -75,3 +75,15 @@ def find_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share three quarters of their five-word shingles."""
     return near_duplicates.find_near_duplicates(table(spark, data_dir, "documents"))
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages of 400 bytes or more that occur elsewhere."""
+    cut = repeated_passages.remove_repeats(table(spark, data_dir, "documents"), keep=["doc_id"])
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest embeddings, by binary code, of every embedding whose id is divisible by 20."""
+    codes = written(binary_search.binary_codes(table(spark, data_dir, "embeddings"), "vec_id", "embedding"), "binary-codes")
+    return binary_search.nearest(codes, codes.filter("id % 20 = 0"))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SLOTS = 1 << 26  # 8 MB as bits
-BLOCK = 1 << 16
+BLOCK = 1 << 19
 
 
 def _slots(keys: np.ndarray) -> np.ndarray:
