@@ -121,7 +121,7 @@ def weighted_income_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     stats = clean.groupBy("st").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("pwgtp").cast("bigint").alias("population"),
-        (F.sum(w * F.col(TARGET)) / F.sum(w)).alias("weighted_avg_income"),
+        F.try_divide(F.sum(w * F.col(TARGET)), F.sum(w)).alias("weighted_avg_income"),
     )
     labels = code_labels_for(spark, data_dir, "ST", "st", "state_label")
     return lookup_join(stats, labels, on="st").select(

@@ -4,11 +4,16 @@ Columns are matched by header name (in any order, any case), then cast to
 the declared schema; a header missing a declared column, a value that does not
 fit its type, or a path that does not exist fails the job.  Files are read as
 multi-line CSV with doubled inner quotes, so text fields may hold commas,
-quotes and line breaks.
+quotes and line breaks; where no field holds a line break, ``multi_line=False``
+lets Spark read parts of a large file in parallel.  Files may order their columns
+differently: those with the same header line are read together.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,13 +38,26 @@ CSV_OPTIONS = {
 }
 
 
-def read_person_csv(spark: SparkSession, path: str, schema: T.StructType = PERSONS) -> DataFrame:
+def files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """Files under ``path``, grouped by their header line."""
+    lines = spark.read.text(path).select("value", "_metadata.file_path", "_metadata.file_block_start")
+    headers = lines.filter("file_block_start = 0").groupBy("file_path").agg(F.first("value").alias("header"))
+    return [[unquote(f) for f in r.files] for r in headers.groupBy("header").agg(F.collect_list("file_path").alias("files")).collect()]
+
+
+def read_person_csv(spark: SparkSession, path: str, schema: T.StructType = PERSONS, multi_line: bool = True) -> DataFrame:
     """Typed rows of the CSV files under ``path``; every field is read as text first."""
-    raw = spark.read.options(**CSV_OPTIONS).csv(path)
+    options = CSV_OPTIONS | {"multiLine": str(multi_line).lower()}
+    groups = files_by_header(spark, path) or [[path]]
+    return reduce(DataFrame.unionByName, [_typed(spark.read.options(**options).csv(files), schema) for files in groups])
+
+
+def _typed(raw: DataFrame, schema: T.StructType) -> DataFrame:
     by_name = {c.lower(): c for c in raw.columns}
     missing = [f.name for f in schema.fields if f.name.lower() not in by_name]
     if missing:
         raise ValueError(f"CSV header lacks declared columns: {missing}")
+
     def typed(field: T.StructField):
         text = F.col(f"`{by_name[field.name.lower()]}`")
         text = F.when(text == F.lit(EMPTY_MARK), F.lit("")).otherwise(text)

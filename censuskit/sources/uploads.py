@@ -30,7 +30,7 @@ NULL_TOKENS = ["", "na", "n/a", "null"]
 # Rejection reasons, in the order they are tested.
 REASONS = ["blank", "header", "field_count", "bad_number", "missing_key"]
 
-_SPLIT_OUTSIDE_QUOTES = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+_FIELD_END = "\u001f"  # unit separator: stands for the commas between fields
 _WHOLE = r"^[+-]?[0-9]+$"
 _DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _GROUPED = r"^[+-]?[0-9]{1,3}(,[0-9]{3})+(\.[0-9]*)?([eE][+-]?[0-9]+)?$"
@@ -51,7 +51,10 @@ def clean_header_text(c: Column) -> Column:
 
 
 def _fields(line: Column) -> Column:
-    return F.split(_strip_cr(line), _SPLIT_OUTSIDE_QUOTES, -1)
+    """Split at the commas outside double quotes: those in every other piece between quotes."""
+    pieces = F.split(_strip_cr(line), '"', -1)
+    marked = F.transform(pieces, lambda x, i: F.when(i % 2 == 0, F.replace(x, F.lit(","), F.lit(_FIELD_END))).otherwise(x))
+    return F.split(F.array_join(marked, '"'), _FIELD_END, -1)
 
 
 def parse_headers(lines: DataFrame) -> DataFrame:
@@ -112,8 +115,11 @@ def tag_lines(lines: DataFrame) -> DataFrame:
             )
         else:
             number = F.when(text.rlike(_WHOLE), text)
-        typed_cols.append(F.when(~is_null, number.try_cast(FIELD_TYPES[name])).alias(name.lower()))
-        typed_cols.append((~is_null & number.try_cast(FIELD_TYPES[name]).isNull()).alias(f"_bad_{name}"))
+        value = number.try_cast(FIELD_TYPES[name])
+        if name in DECIMAL_FIELDS:
+            value = F.when(F.abs(value) < float("inf"), value)  # 1e999 is no number
+        typed_cols.append(F.when(~is_null, value).alias(name.lower()))
+        typed_cols.append((~is_null & value.isNull()).alias(f"_bad_{name}"))
     typed = picked.select("upload_id", "line_no", "line", "received_at", "_header_text", "_names",
                           "_header_ok", "_nfields", *typed_cols)
     bad_any = F.lit(False)

@@ -50,6 +50,25 @@ def _epoch_folder(root: str, epoch: int) -> str:
     return f"{root}/epoch={epoch:012d}"
 
 
+def _run_number(batch: DataFrame, root: str, folder: str, epoch: int) -> tuple[int, int]:
+    """(number, first number of this query) of a micro-batch among all runs that wrote to ``folder``.
+
+    A query with a new checkpoint counts its batches from 0 again.  Its first
+    batch therefore notes the next free number under ``root/queries``; a replayed
+    batch finds the note and gets the same number.
+    """
+    spark = batch.sparkSession
+    query = spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "query"
+    for name in workspace.list_children(spark, f"{root}/queries"):
+        first, _, owner = name.partition("-")
+        if owner == query:
+            return int(first) + epoch, int(first)
+    taken = [int(name.split("=")[1]) for name in workspace.list_children(spark, folder) if "=" in name]
+    first = max(taken, default=-1) + 1 - epoch
+    workspace.touch(spark, f"{root}/queries/{max(first, 0):012d}-{query}")
+    return max(first, 0) + epoch, max(first, 0)
+
+
 def _committed_epochs(spark: SparkSession, root: str) -> list[str]:
     paths = []
     for name in workspace.list_children(spark, root):
@@ -75,8 +94,9 @@ def start_person_ingest(stream: DataFrame, curated_dir: str, checkpoint: str,
     table = CuratedTable(stream.sparkSession, curated_dir)
 
     def merge(batch: DataFrame, epoch: int) -> None:
-        if not table.has_run(epoch):
-            table.merge(batch, epoch)
+        run, _ = _run_number(batch, table.root, f"{table.root}/changes", epoch)
+        if not table.has_run(run):
+            table.merge(batch, run)
 
     return _start(stream.writeStream.foreachBatch(merge), checkpoint, available_now)
 
@@ -92,6 +112,7 @@ def start_validation(stream: DataFrame, codes: dict[str, list[int]], out_dir: st
                      available_now: bool = True) -> StreamingQuery:
     """Pass valid rows to ``valid/`` and failing rows with reasons to ``quarantine/``."""
     def route(batch: DataFrame, epoch: int) -> None:
+        epoch, _ = _run_number(batch, out_dir, f"{out_dir}/valid", epoch)
         tagged = batch.persist()
         valid, failing = split_valid(tagged, codes)
         workspace.write_once(valid, _epoch_folder(f"{out_dir}/valid", epoch))
@@ -124,20 +145,23 @@ def start_state_totals(stream: DataFrame, out_dir: str, checkpoint: str,
     )
 
     def emit(batch: DataFrame, epoch: int) -> None:
-        workspace.write_once(batch.withColumn("epoch", F.lit(epoch)), _epoch_folder(out_dir, epoch))
+        run, first = _run_number(batch, out_dir, out_dir, epoch)
+        marked = batch.withColumns({"epoch": F.lit(run), "first_epoch": F.lit(first)})
+        workspace.write_once(marked, _epoch_folder(out_dir, run))
 
     return _start(totals.writeStream.outputMode("update").foreachBatch(emit), checkpoint, available_now)
 
 
 def read_state_totals(spark: SparkSession, out_dir: str) -> DataFrame:
     updates = _read_epochs(
-        spark, out_dir, "st int, n bigint, sum_income double, max_income double, epoch bigint"
+        spark, out_dir, "st int, n bigint, sum_income double, max_income double, epoch bigint, first_epoch bigint"
     )
-    latest = updates.groupBy("st").agg(F.max_by(F.struct("n", "sum_income", "max_income"), "epoch").alias("t"))
-    return latest.select(
-        "st", F.col("t.n").alias("n"), F.col("t.sum_income").alias("sum_income"),
-        (F.col("t.sum_income") / F.col("t.n")).alias("avg_income"), F.col("t.max_income").alias("max_income"),
+    # Each query keeps totals of its own input; a state's total adds up the last ones of all queries.
+    last = updates.groupBy("st", "first_epoch").agg(F.max_by(F.struct("n", "sum_income", "max_income"), "epoch").alias("t"))
+    totals = last.groupBy("st").agg(
+        F.sum("t.n").alias("n"), F.sum("t.sum_income").alias("sum_income"), F.max("t.max_income").alias("max_income")
     )
+    return totals.select("st", "n", "sum_income", (F.col("sum_income") / F.col("n")).alias("avg_income"), "max_income")
 
 
 # -- responses per state and day (pre-aggregated per micro-batch) ------------------
@@ -148,6 +172,7 @@ def start_daily_responses(stream: DataFrame, out_dir: str, checkpoint: str,
     for lateness because no state has to be purged: the final counts merge the
     per-batch partial counts."""
     def emit(batch: DataFrame, epoch: int) -> None:
+        epoch, _ = _run_number(batch, out_dir, out_dir, epoch)
         counts = batch.groupBy("st", utc_date("resp_at").alias("day"), *PERSON_KEY).agg(
             F.count(F.lit(1)).alias("rows")
         )
@@ -191,6 +216,7 @@ def start_upload_parse(stream: DataFrame, out_dir: str, checkpoint: str,
     """Parse arriving uploads: accepted rows to ``accepted/``, rejected lines to ``quarantine/``."""
 
     def route(batch: DataFrame, epoch: int) -> None:
+        epoch, _ = _run_number(batch, out_dir, f"{out_dir}/accepted", epoch)
         tagged = tag_lines(batch).persist()
         workspace.write_once(accepted_rows(tagged), _epoch_folder(f"{out_dir}/accepted", epoch))
         workspace.write_once(rejected_lines(tagged), _epoch_folder(f"{out_dir}/quarantine", epoch))

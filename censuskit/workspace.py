@@ -18,6 +18,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from censuskit import __version__
 
@@ -55,14 +56,22 @@ def fingerprint(*parts: object) -> str:
     return hashlib.sha1(text.encode("utf-8")).hexdigest()[:12]
 
 
-def job_dir(spark: SparkSession, job: str, *scope: object) -> str:
+def input_state(spark: SparkSession, path: str) -> tuple[int, int]:
+    """Number of files under ``path`` and a checksum of their names, sizes and modification times."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    mark = F.xxhash64("path", "length", "modificationTime")
+    return tuple(files.agg(F.count("*"), F.coalesce(F.bit_xor(mark), F.lit(0))).first())
+
+
+def job_dir(spark: SparkSession, job: str, source: str, *settings: object) -> str:
     """Folder of one job over one input, e.g. ``<root>/features/<hash of source>``.
 
-    The hash covers the library version too, so tables written by another
-    version of the jobs are never mistaken for finished steps.
+    The hash covers the state of the input files, so changed data is computed
+    anew, and the library version, so tables written by another version of the
+    jobs are never mistaken for finished steps.
     """
-    scoped = [os.path.abspath(s) if isinstance(s, str) and os.path.exists(s) else s for s in scope]
-    return f"{work_root(spark)}/{job}/{fingerprint(__version__, *scoped)}"
+    path = os.path.abspath(source) if os.path.exists(source) else source
+    return f"{work_root(spark)}/{job}/{fingerprint(__version__, path, *input_state(spark, path), *settings)}"
 
 
 def _fs(spark: SparkSession, path: str):
