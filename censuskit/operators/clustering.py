@@ -21,9 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from censuskit.operators.joins import bounded_rows
-
-MAX_CLUSTERS = 1_000
+from censuskit.operators.stats import attach_single
 
 
 def kmeans_fit(df: DataFrame, features: str = "features", k: int = 4, seed: int = 42,
@@ -68,31 +66,26 @@ def silhouette_scores(df: DataFrame, features: str, cluster: str, dim: int) -> D
     norm = sum((F.col("_x")[i] * F.col("_x")[i] for i in range(dim)), F.lit(0.0))
     x = x.withColumn("_nn", norm)
     stats = x.groupBy("_c").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("_nn").alias("q"),
-        *[F.sum(F.col("_x")[i]).alias(f"s{i}") for i in range(dim)],
-    )
-    rows = bounded_rows(stats, MAX_CLUSTERS, "cluster statistics")
-    if len(rows) < 2:
+        F.count(F.lit(1)).alias("n"), F.sum("_nn").alias("q"), F.array(*[F.sum(F.col("_x")[i]) for i in range(dim)]).alias("sums"),
+    ).persist()
+    if len(stats.take(2)) < 2:
         raise ValueError("the silhouette needs at least two clusters")
-    own_a = None
-    others_b = []
-    for r in rows:
-        dot = sum((F.col("_x")[i] * F.lit(float(r[f"s{i}"])) for i in range(dim)), F.lit(0.0))
-        total = F.lit(float(r["n"])) * F.col("_nn") - 2 * dot + F.lit(float(r["q"]))
-        is_own = F.col("_c") == F.lit(r["_c"])
-        a_here = F.when(is_own & (F.lit(r["n"]) > 1), total / F.lit(float(r["n"] - 1)))
-        own_a = a_here if own_a is None else F.coalesce(own_a, a_here)
-        others_b.append(F.when(~is_own, total / F.lit(float(r["n"]))))
-    a = own_a
-    b = F.least(*others_b)
-    alone = F.col("_c").isin([r["_c"] for r in rows if r["n"] == 1]) if any(
-        r["n"] == 1 for r in rows) else F.lit(False)
-    s = (
-        F.when(alone, F.lit(0.0))
-        .when(F.greatest(a, b) == 0, F.lit(0.0))
-        .otherwise((b - a) / F.greatest(a, b))
-    )
-    return x.withColumn("s", s).drop("_x", "_c", "_nn")
+    x = attach_single(x, stats.agg(F.collect_list(F.struct("_c", "n", "q", "sums")).alias("_stats")))
+
+    def total(other: Column) -> Column:
+        """Sum of the row's squared distances to all members of a cluster."""
+        dot = sum((F.col("_x")[i] * other["sums"][i] for i in range(dim)), F.lit(0.0))
+        return other["n"] * F.col("_nn") - 2 * dot + other["q"]
+
+    own = F.filter("_stats", lambda r: r["_c"] == F.col("_c"))[0]
+    others = F.filter("_stats", lambda r: r["_c"] != F.col("_c"))
+    x = x.withColumns({
+        "_a": F.when(own["n"] > 1, total(own) / (own["n"] - 1)),
+        "_b": F.array_min(F.transform(others, lambda r: total(r) / r["n"])),
+    })
+    widest = F.greatest("_a", "_b")
+    s = F.when(F.col("_a").isNull() | (widest == 0), F.lit(0.0)).otherwise((F.col("_b") - F.col("_a")) / widest)
+    return x.withColumn("s", s).drop("_x", "_c", "_nn", "_stats", "_a", "_b")
 
 
 def silhouette_by_cluster(df: DataFrame, features: str, cluster: str, dim: int) -> DataFrame:

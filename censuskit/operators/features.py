@@ -17,12 +17,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from censuskit.operators.joins import bounded_rows
 from censuskit.schema import CATEGORICAL_COLUMNS
 
-# Largest dictionary accepted; trees need one bin per category.
-MAX_CATEGORIES = 10_000
-
 
 def category_counts(df: DataFrame, cols: Sequence[str] = tuple(CATEGORICAL_COLUMNS)) -> DataFrame:
     """(column, label, n) for every value of every listed column, in one pass."""
@@ -64,12 +60,10 @@ def indexer_from_dictionary(dictionary: DataFrame,
                             suffix: str = "_idx") -> CategoryIndex:
     """Build the indexer from a dictionary table; only the ranked labels reach the Spark driver.
 
-    The number of labels is bounded by the code lists (checked against
-    ``MAX_CATEGORIES``), not by the number of rows.
+    The indexer of MLlib holds all labels of a column; their number follows the code
+    lists, not the rows.
     """
-    rows = bounded_rows(
-        dictionary.select("column", "label", "idx"), MAX_CATEGORIES * len(cols), "category dictionary"
-    )
+    rows = dictionary.select("column", "label", "idx").collect()
     labels: dict[str, list[tuple[float, str]]] = {c: [] for c in cols}
     for r in rows:
         if r["column"] in labels:

@@ -1,14 +1,8 @@
-"""Joins against small lookup tables, broadcast only after checking their size."""
+"""Small tables on the driver, collected only after checking their size."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Largest lookup that is shipped whole to every task.
-BROADCAST_ROW_LIMIT = 1_000_000
 
 
 def bounded_rows(df: DataFrame, limit: int, what: str) -> list:
@@ -17,28 +11,3 @@ def bounded_rows(df: DataFrame, limit: int, what: str) -> list:
     if len(rows) > limit:
         raise ValueError(f"{what} holds more than {limit} rows; refusing to collect it")
     return rows
-
-
-def materialize_small(df: DataFrame, limit: int, what: str) -> DataFrame:
-    """A small summary table as a local relation, so later steps do not recompute it.
-
-    Only for tables with a proven size bound (such as confusion counts, at most
-    classes x classes rows); the bound is checked before anything is collected.
-    """
-    rows = bounded_rows(df, limit, what)
-    return df.sparkSession.createDataFrame(rows, df.schema)
-
-
-def lookup_join(big: DataFrame, small: DataFrame, on: Sequence[str] | str, how: str = "left",
-                limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join ``big`` with a lookup table, broadcasting it only when it is small.
-
-    Meant for lookup tables that are cheap to count (a dictionary read from
-    storage, an aggregate already reduced to a few rows).  The size check is a
-    bounded count; above the limit the join is left to the planner (sort-merge
-    with adaptive skew handling).  For a small side that is expensive to
-    compute, join plainly and let adaptive execution measure it at run time.
-    """
-    n = small.limit(limit + 1).count()
-    side = F.broadcast(small) if n <= limit else small
-    return big.join(side, on=on, how=how)

@@ -13,11 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from censuskit.operators.joins import materialize_small
-from censuskit.operators.stats import attach_single
-
-# Largest number of classes a classification report accepts.
-MAX_CLASSES = 1_000
 
 
 def regression_metrics(df: DataFrame, label: str, predictions: dict[str, str]) -> DataFrame:
@@ -85,8 +80,25 @@ def confusion_counts(df: DataFrame, label: str, prediction: str) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("n"))
 
 
-def _small(confusion: DataFrame) -> DataFrame:
-    return materialize_small(confusion, MAX_CLASSES * MAX_CLASSES, "confusion counts")
+def _class_counts(confusion: DataFrame) -> DataFrame:
+    """Per class: rows labelled so, rows predicted so, and hits, from one pass over the counts."""
+    none = F.lit(0).cast("bigint")
+    hit = F.when(F.col("label") == F.col("prediction"), F.col("n")).otherwise(none)
+    sides = F.array(
+        F.struct(F.col("label").alias("class"), F.col("n").alias("support"), none.alias("predicted"), hit.alias("tp")),
+        F.struct(F.col("prediction").alias("class"), none.alias("support"), F.col("n").alias("predicted"), none.alias("tp")),
+    )
+    return confusion.select(F.inline(sides)).groupBy("class").agg(*[F.sum(c).alias(c) for c in ("support", "predicted", "tp")])
+
+
+def _class_metrics(confusion: DataFrame) -> DataFrame:
+    tp, precision, recall = F.col("tp").cast("double"), F.col("precision"), F.col("recall")
+    rates = _class_counts(confusion).withColumns({
+        "precision": F.when(F.col("predicted") > 0, tp / F.col("predicted")).otherwise(F.lit(0.0)),
+        "recall": F.when(F.col("support") > 0, tp / F.col("support")),
+    })
+    f1 = F.when(precision + recall == 0, F.lit(0.0)).otherwise(2 * precision * recall / (precision + recall))
+    return rates.withColumn("f1", F.when(recall.isNotNull(), f1))
 
 
 def per_class(confusion: DataFrame) -> DataFrame:
@@ -94,49 +106,21 @@ def per_class(confusion: DataFrame) -> DataFrame:
 
     Precision is 0 for a class never predicted; recall is null for a class
     never labelled, and so is its F1; F1 is 0 when precision and recall are 0.
-    The confusion counts are computed once and the rest works on their few rows.
     """
-    confusion = _small(confusion)
-    support = confusion.groupBy(F.col("label").alias("class")).agg(F.sum("n").alias("support"))
-    predicted = confusion.groupBy(F.col("prediction").alias("class")).agg(F.sum("n").alias("predicted"))
-    hits = confusion.where(F.col("label") == F.col("prediction")).select(
-        F.col("label").alias("class"), F.col("n").alias("tp")
-    )
-    classes = support.select("class").union(predicted.select("class")).distinct()
-    joined = classes.join(support, "class", "left").join(predicted, "class", "left").join(hits, "class", "left")
-    sup = F.coalesce(F.col("support"), F.lit(0)).cast("bigint")
-    pred = F.coalesce(F.col("predicted"), F.lit(0)).cast("bigint")
-    tp = F.coalesce(F.col("tp"), F.lit(0)).cast("double")
-    precision = F.when(pred > 0, tp / pred).otherwise(F.lit(0.0))
-    recall = F.when(sup > 0, tp / sup)
-    out = joined.select("class", sup.alias("support"), pred.alias("predicted"),
-                        precision.alias("precision"), recall.alias("recall"))
-    f1 = (
-        F.when(F.col("recall").isNull(), F.lit(None).cast("double"))
-        .when(F.col("precision") + F.col("recall") == 0, F.lit(0.0))
-        .otherwise(2 * F.col("precision") * F.col("recall") / (F.col("precision") + F.col("recall")))
-    )
-    return out.withColumn("f1", f1)
+    return _class_metrics(confusion).drop("tp")
 
 
 def class_report(confusion: DataFrame, metric_label: float = 0.0) -> DataFrame:
     """One row: accuracy, support-weighted F1, and precision and recall of one class."""
-    confusion = _small(confusion)
-    classes = per_class(confusion)
-    totals = confusion.agg(
-        F.sum("n").alias("_total"),
-        F.sum(F.when(F.col("label") == F.col("prediction"), F.col("n")).otherwise(0)).alias("_hits"),
-    )
-    weighted = attach_single(classes, totals).agg(
-        F.sum(F.when(F.col("support") > 0, F.col("support") / F.col("_total") * F.col("f1"))).alias("f1"),
-        F.max(F.when(F.col("class") == F.lit(metric_label), F.col("precision"))).alias("_p"),
-        F.max(F.when(F.col("class") == F.lit(metric_label), F.col("recall"))).alias("_r"),
+    own = F.col("class") == F.lit(metric_label)
+    sums = _class_metrics(confusion).agg(
+        F.sum("support").alias("_total"), F.sum("tp").alias("_hits"), F.sum(F.col("support") * F.col("f1")).alias("_f1"),
+        F.max(F.when(own, F.col("precision"))).alias("_p"), F.max(F.when(own, F.col("recall"))).alias("_r"),
     )
-    both = attach_single(totals, weighted)
     has_rows = F.coalesce(F.col("_total"), F.lit(0)) > 0
-    return both.select(
+    return sums.select(
         F.when(has_rows, F.col("_hits") / F.col("_total")).alias("accuracy"),
-        F.when(has_rows, F.col("f1")).alias("f1"),
+        F.when(has_rows, F.col("_f1") / F.col("_total")).alias("f1"),
         F.when(has_rows, F.coalesce(F.col("_p"), F.lit(0.0))).alias("precision"),
         F.when(has_rows, F.col("_r")).alias("recall"),
     )

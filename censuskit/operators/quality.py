@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from censuskit.functions.columns import MICROS_PER_DAY, micros_between, utc_date
-from censuskit.operators.joins import bounded_rows
 from censuskit.schema import PERSON_COLUMNS, PERSON_KEY
 
 # Validation reasons, in the order they are reported.
@@ -25,12 +24,11 @@ REASONS = [
 ]
 # Coded variables checked against the dictionary: (column, variable in code_labels).
 CODED = [("sex", "SEX"), ("rac1p", "RAC1P"), ("schl", "SCHL"), ("st", "ST")]
-MAX_CODES = 100_000
 
 
 def code_sets(code_labels: DataFrame) -> dict[str, list[int]]:
-    """Codes listed per variable; the dictionary is small and its size is checked."""
-    rows = bounded_rows(code_labels.select("variable", "code").distinct(), MAX_CODES, "code_labels")
+    """Codes listed per variable."""
+    rows = code_labels.select("variable", "code").distinct().collect()
     sets: dict[str, list[int]] = {}
     for r in rows:
         sets.setdefault(r["variable"], []).append(int(r["code"]))

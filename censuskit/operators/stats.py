@@ -75,27 +75,18 @@ MAX_BRACKET_ROWS = 2_000_000
 REFINE_GRID = 200
 
 
-# Bracket tables with at most this many groups are held as local relations.
-MAX_PINNED_GROUPS = 100_000
-
-
-def _pin(bounds: DataFrame) -> DataFrame:
-    """Compute the bracket table once: as a local relation when it has a bounded
-    number of groups, else cached."""
-    rows = bounds.limit(MAX_PINNED_GROUPS + 1).collect()
-    if len(rows) <= MAX_PINNED_GROUPS:
-        return bounds.sparkSession.createDataFrame(rows, bounds.schema)
-    return bounds.cache()
-
-
 def _group_window(keys: list[str]) -> Window:
     return Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))
 
 
 def _join_groups(df: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
-    # One row per group: adaptive execution measures it at run time and
-    # broadcasts it when small, or splits a skewed group's partition otherwise.
-    return df.join(groups, on=keys, how="inner") if keys else attach_single(df, groups)
+    # One row per group: adaptive execution broadcasts it when small, or splits a
+    # skewed group's partition otherwise.  A null key is a group like any other.
+    if not keys:
+        return attach_single(df, groups)
+    named = groups.withColumnsRenamed({k: f"_key_{k}" for k in keys})
+    same = [F.col(k).eqNullSafe(F.col(f"_key_{k}")) for k in keys]
+    return df.join(named, same, "inner").drop(*[f"_key_{k}" for k in keys])
 
 
 def _refine(base: DataFrame, bounds: DataFrame, keys: list[str], accuracy: int) -> DataFrame:
@@ -160,10 +151,10 @@ def lower_quantile(df: DataFrame, col: str, p: float = 0.5, group_cols: Sequence
         F.greatest(F.ceil(F.col("_n") * F.lit(p)), F.lit(1)).cast("bigint").alias("_k"),
     ).where(F.col("_n") > 0)
     if max_bracket_rows is not None:
-        bounds = _pin(bounds)
+        bounds = bounds.cache()
         biggest = bounds.agg(F.max("_n")).first()[0] or 0
         if biggest * 2 * margin > max_bracket_rows:
-            bounds = _pin(_refine(base, bounds, keys, accuracy))
+            bounds = _refine(base, bounds, keys, accuracy).cache()
     tagged = _join_groups(base, bounds, keys)
     # Rows above the bracket are dropped; rows below it share the null value.
     counts = tagged.where(F.col("_v") <= F.col("_hi")).groupBy(
@@ -177,9 +168,9 @@ def lower_quantile(df: DataFrame, col: str, p: float = 0.5, group_cols: Sequence
         F.coalesce(F.sum(F.when(F.col("_bv").isNull(), F.col("_c"))).over(group), F.lit(0)).alias("_below"),
         F.sum("_c").over(group).alias("_upto_hi"),
     )
-    hit = ranked.where(F.col("_bv").isNotNull() & (F.col("_cum") >= F.col("_k"))).groupBy(
-        *keys, "_n", "_mean", "_k", "_below", "_upto_hi"
-    ).agg(F.min("_bv").alias("_ans"))
+    hit = ranked.groupBy(*keys, "_n", "_mean", "_k", "_below", "_upto_hi").agg(
+        F.min(F.when(F.col("_cum") >= F.col("_k"), F.col("_bv"))).alias("_ans")
+    )
     checked = hit.select(
         *keys,
         F.col("_n").alias("n"),

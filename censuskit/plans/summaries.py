@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from censuskit.operators.joins import lookup_join
 from censuskit.operators.stats import (
     approx_quantiles,
     column_max,
@@ -56,7 +55,7 @@ def income_summary_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max(TARGET).alias("max_income"),
     ).withColumn("stddev_income", F.when(F.col("n") >= 2, F.col("_sd")))
     labels = code_labels_for(spark, data_dir, "ST", "st", "state_label")
-    return lookup_join(stats, labels, on="st").select(
+    return stats.join(labels, "st", "left").select(
         "st", "state_label", "n", "avg_income", "stddev_income",
         F.col("min_income").cast("double"), F.col("max_income").cast("double"),
     )
@@ -75,7 +74,7 @@ def income_summary_by_education(spark: SparkSession, data_dir: str) -> DataFrame
     # window over those few rows rather than a second pass over the data.
     with_share = grouped.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy()))
     labels = code_labels_for(spark, data_dir, "SCHL", "schl", "schl_label")
-    return lookup_join(with_share, labels, on="schl").select(
+    return with_share.join(labels, "schl", "left").select(
         "schl", "schl_label", "n", "share", "avg_income", "median_income"
     )
 
@@ -84,7 +83,7 @@ def income_by_sex(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sex code: rows, mean and lower-median income, with the code's label."""
     grouped = _grouped_income_with_median(spark, data_dir, "sex")
     labels = code_labels_for(spark, data_dir, "SEX", "sex", "sex_label")
-    return lookup_join(grouped, labels, on="sex").select(
+    return grouped.join(labels, "sex", "left").select(
         "sex", "sex_label", "n", "avg_income", "median_income"
     )
 
@@ -124,6 +123,6 @@ def weighted_income_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
         F.try_divide(F.sum(w * F.col(TARGET)), F.sum(w)).alias("weighted_avg_income"),
     )
     labels = code_labels_for(spark, data_dir, "ST", "st", "state_label")
-    return lookup_join(stats, labels, on="st").select(
+    return stats.join(labels, "st", "left").select(
         "st", "state_label", "n", "population", "weighted_avg_income"
     )

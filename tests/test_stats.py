@@ -79,3 +79,8 @@ def test_refined_bracket_gives_the_same_exact_quantile(spark, p):
     one = lower_quantile(df, "v", p, max_bracket_rows=1).first()
     vals = sorted(v for _, v in data)
     assert one["value"] == vals[max(1, math.ceil(p * len(vals))) - 1]
+
+
+def test_lower_quantile_keeps_the_group_without_a_key(spark):
+    rows = spark.createDataFrame([(None, 1.0), (None, 2.0), (None, 9.0), (1, 5.0)], "g int, v double")
+    assert {r.g: r.value for r in lower_quantile(rows, "v", group_cols=["g"]).collect()} == {None: 2.0, 1: 5.0}
