@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from censuskit import workspace
@@ -15,7 +15,7 @@ from censuskit.operators.quality import (
     late_arrivals,
     split_valid,
 )
-from censuskit.schema import ROW_ID
+from censuskit.schema import PERSON_KEY, ROW_ID, TARGET
 from censuskit.sources.tables import read_code_labels, read_persons, read_table
 
 
@@ -114,3 +114,21 @@ def reconcile_delivery_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per state and response month: rows, rows over 45 days late, longest delay."""
     return late_arrivals(read_persons(spark, data_dir))
+
+
+def person_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each person's survey values with the period in which it held.
+
+    A delivery opens a new version when any value differs from the delivery
+    before it.  The history is written to the work folder.
+    """
+    values = [TARGET, "schl", "agep", "sex", "rac1p"]  # of rows in one delivery the greatest counts
+    deliveries = read_persons(spark, data_dir).groupBy(*PERSON_KEY, "loaded_at", "batch_id").agg(F.max(F.struct(*values)).alias("v"))
+    person = Window.partitionBy(*PERSON_KEY).orderBy("loaded_at", "batch_id")
+    before = F.lag("v").over(person)
+    opening = deliveries.withColumn("_new", before.isNull() | ~F.col("v").eqNullSafe(before)).filter("_new")
+    history = opening.select(
+        *PERSON_KEY, F.row_number().over(person).alias("version"), "batch_id", F.col("loaded_at").alias("valid_from"),
+        F.lead("loaded_at").over(person).alias("valid_to"), "v.agep", "v.schl", "v.sex", "v.rac1p", f"v.{TARGET}",
+    )
+    return workspace.step(spark, workspace.job_dir(spark, "person_history", data_dir) + "/versions", lambda: history)

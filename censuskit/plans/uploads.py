@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from censuskit import workspace
 from censuskit.operators.layout import spread
-from censuskit.sources.tables import read_table
+from censuskit.schema import PERSON_KEY, TARGET
+from censuskit.sources.tables import read_persons, read_table
 from censuskit.sources.uploads import accepted_rows, rejected_lines, tag_lines
 
 
@@ -31,3 +33,15 @@ def parse_upload_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_upload_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uploaded lines that cannot become person rows, with the first failing reason."""
     return _parsed(spark, data_dir)[1]
+
+
+def upload_person_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uploaded person rows whose person has also landed, with both incomes side by side."""
+    lines = read_table(spark, data_dir, "upload_lines").unionByName(read_table(spark, data_dir, "recheck_lines"))
+    tagged = workspace.step(spark, workspace.job_dir(spark, "overlap", data_dir) + "/tagged", lambda: tag_lines(spread(lines)))
+    latest = F.max(F.struct("loaded_at", "batch_id", TARGET)).alias("landed")
+    landed = read_persons(spark, data_dir).groupBy(*PERSON_KEY).agg(latest)
+    return accepted_rows(tagged).join(landed, PERSON_KEY).select(
+        "upload_id", "line_no", *PERSON_KEY, F.col(TARGET).alias("uploaded_pincp"),
+        F.col(f"landed.{TARGET}").alias("landed_pincp"), F.col("landed.batch_id").alias("landed_batch_id"),
+    )
