@@ -76,7 +76,7 @@ class ForcedBoundaryEncoder:
         # Ids follow the order of the merges, so they serve as merge ranks.
         ranks = {b: i for i, b in enumerate(table) if b and i not in added.values()}
         bpe = tiktoken.Encoding("fragments", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
-        self.cache = FragmentCache(lambda text: [added[text]] if text in added else bpe.encode_ordinary(text), len(table))
+        self.cache = FragmentCache(lambda text: [added[text]] if text in added else bpe.encode_ordinary(text), len(table), entries=150_000)
         self.forced = forced_pairs(tokenizer_json)
         self.added = [x.encode("utf-8") for x in added]
         codes = [int.from_bytes(chr(c).encode("utf-8"), "big") for c in WIDE_WHITE]
