@@ -62,14 +62,14 @@ class CuratedTable:
         if not paths:
             return self.spark.createDataFrame([], PERSONS)
         rows = self.spark.read.schema(PERSONS).parquet(*paths)
-        if len(paths) == 1 and snapshots:
+        if len(paths) == 1:  # every folder holds each person once
             return rows
         return latest_per_person(rows)
 
     def compact(self) -> DataFrame:
         """Write the current table as the snapshot of the newest run and return it."""
         runs = self.change_runs()
-        if not runs:
+        if len(runs) < 2:
             return self.current()
         last = max(runs)
         folder = f"{self.root}/snapshots/{_run_name(last)}"

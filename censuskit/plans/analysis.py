@@ -19,6 +19,7 @@ stopped without redoing finished work.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LinearSVCModel
@@ -41,6 +42,7 @@ from censuskit.operators.stats import approx_quantiles, attach_single
 from censuskit.plans.features import prepare_features
 from censuskit.plans.segments import cluster_profile
 from censuskit.schema import FEATURE_SLOTS, ROW_ID, TARGET
+from censuskit.sources.tables import read_persons
 from pyspark.ml.clustering import KMeansModel
 
 
@@ -73,20 +75,27 @@ _LOADERS = {
 
 
 class IncomeAnalysis:
-    """One run of the survey job over the person records in ``data_dir``."""
+    """One run of the survey job over the person records at ``source``.
 
-    def __init__(self, spark: SparkSession, data_dir: str, settings: Settings = Settings()):
+    ``source`` is a folder with the survey's tables, or anything else that
+    ``read`` turns into person rows: ``read_person_csv`` takes CSV files, and a
+    function of one's own may rename columns or join tables.
+    """
+
+    def __init__(self, spark: SparkSession, source: str, settings: Settings = Settings(),
+                 read: Callable[[SparkSession, str], DataFrame] = read_persons):
         self.spark = spark
-        self.data_dir = data_dir
+        self.source = source
+        self.read = read
         self.settings = settings
-        self.base = workspace.job_dir(spark, "analysis", data_dir, settings)
+        self.base = workspace.job_dir(spark, "analysis", source, settings, read.__qualname__)
         self._prepared = None
 
     # -- shared inputs -------------------------------------------------------
     @property
     def prepared(self):
         if self._prepared is None:
-            self._prepared = prepare_features(self.spark, self.data_dir)
+            self._prepared = prepare_features(self.spark, self.source, self.read)
         return self._prepared
 
     def _step(self, name: str, build) -> DataFrame:

@@ -9,6 +9,7 @@ dictionary pass are never repeated.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,12 +56,13 @@ def build_features(clean: DataFrame, index: CategoryIndex) -> DataFrame:
     return assemble_features(encoded, FEATURE_SLOTS)
 
 
-def prepare_features(spark: SparkSession, data_dir: str) -> Prepared:
-    """Build (or reuse) the feature table and dictionaries of ``data_dir``."""
-    base = workspace.job_dir(spark, "features", data_dir)
+def prepare_features(spark: SparkSession, source: str,
+                     read: Callable[[SparkSession, str], DataFrame] = read_persons) -> Prepared:
+    """Build (or reuse) the feature table and dictionaries of the persons that ``read`` finds at ``source``."""
+    base = workspace.job_dir(spark, "features", source, read.__qualname__)
 
     def clean() -> DataFrame:
-        return clean_typed_persons(read_persons(spark, data_dir))
+        return clean_typed_persons(read(spark, source))
 
     dictionary = workspace.step(
         spark, f"{base}/dictionary", lambda: category_dictionary(clean()).coalesce(1)

@@ -87,10 +87,10 @@ def merge_next_batches(spark: SparkSession, landed: DataFrame, curated_dir: str,
             return 0
         plan_df = spark.createDataFrame([(i,) for i in ids], "batch_id bigint").coalesce(1)
         plan_path = workspace.write_once(plan_df, plan_folder)
-    plan = spark.read.parquet(plan_path)
-    rows = landed.join(F.broadcast(plan), on="batch_id", how="left_semi")
-    table.merge(rows, run)
-    return plan.count()
+    # A plan holds at most ``batches_per_run`` ids; as literals they reach the scan, which skips other batches.
+    taken = [r["batch_id"] for r in spark.read.parquet(plan_path).collect()]
+    table.merge(landed.where(F.col("batch_id").isin(taken)), run)
+    return len(taken)
 
 
 def incremental_person_merge(spark: SparkSession, data_dir: str,

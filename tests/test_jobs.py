@@ -9,6 +9,8 @@ from censuskit.operators import models as M
 from censuskit.plans import analysis, segments, splits, summaries
 from censuskit.plans.cleaning import clean_rows
 from censuskit.plans.features import prepare_features
+from censuskit.sources.person_csv import read_person_csv
+from censuskit.sources.tables import read_persons
 
 
 def test_analysis_resumes_from_written_tables(spark, fresh_workdir, small_dir, monkeypatch):
@@ -112,3 +114,18 @@ def test_assignments_are_nearest_saved_centres(spark, fresh_workdir, small_dir):
         dist = {c: sum((x[i] - centres[c][s]) ** 2 for i, s in enumerate(slots)) for c in centres}
         best = min(dist.values())
         assert dist[r.cluster] <= best + 1e-6 * max(1.0, best)
+
+
+def test_whole_job_runs_from_csv_files(spark, fresh_workdir, small_dir):
+    path = f"{fresh_workdir}/persons-csv"
+    read_persons(spark, small_dir).repartition(2).write.options(header=True, escape='"').csv(path)
+    small = analysis.Settings(forest_trees=2, boost_rounds=2, boost_depth=3, sample_fraction=0.5)
+    job = analysis.IncomeAnalysis(spark, path, small, read=read_person_csv)
+    figures = {(r.analysis, r.model, r.metric): r.value for r in job.summary().collect()}
+    assert len(figures) == 15
+    assert figures["split", "all", "train_rows"] + figures["split", "all", "test_rows"] == clean_rows(spark, small_dir).count()
+    sample = job.predicted_vs_actual().collect()
+    assert len(sample) > 100
+    assert {r.axis_max for r in sample} == {max(r.actual for r in sample)}
+    pairs = {(r.pincp, r.prediction) for r in job.predictions("RF").collect()}
+    assert {(r.actual, r.prediction) for r in sample} <= pairs

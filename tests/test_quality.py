@@ -11,6 +11,7 @@ from censuskit.operators.quality import (
     split_valid,
 )
 from censuskit.plans.quality import merge_next_batches
+from censuskit.sources.tables import read_persons
 from tests.helpers import T0, UTC, person, persons_df
 
 CODES = {"SEX": [1, 2], "RAC1P": [1, 2, 3], "SCHL": list(range(1, 25)), "ST": [1, 6]}
@@ -111,3 +112,20 @@ def test_late_arrivals(spark):
     assert r.month == dt.date(2013, 1, 1) and r.rows == 3 and r.late_rows == 1
     assert r.max_delay_days == 45 and abs(r.late_share - 1 / 3) < 1e-12
     assert late_arrivals(df).where(F.col("st") != 6).count() == 0
+
+
+def test_incremental_merge_scans_only_its_batches(spark, fresh_workdir, small_dir, monkeypatch):
+    plans, merge = [], CuratedTable.merge
+
+    def noted(self, rows, run):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return merge(self, rows, run)
+
+    monkeypatch.setattr(CuratedTable, "merge", noted)
+    curated = f"{fresh_workdir}/curated"
+    assert merge_next_batches(spark, read_persons(spark, small_dir), curated, 3) == 3
+    assert "In(batch_id, [" in plans[0].split("PushedFilters")[1]
+    table = CuratedTable(spark, curated)
+    rows = table.compact()
+    assert rows.select("serialno", "sporder").distinct().count() == rows.count() > 0
+    assert "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()
