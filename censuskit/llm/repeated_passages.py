@@ -12,7 +12,9 @@ need no sorting.  For the other buckets, places are counted from the anchor and
 every ``COVER``-th of them belongs to the cover sample: the long string that
 starts there is ranked once, by its hash.  A suffix is then sorted by the rank of
 its next sample place and its few bytes around the sample string.  Each task sorts
-some buckets at a time, so memory does not grow with the corpus.
+some buckets at a time, so memory does not grow with the corpus.  A sample string
+that very many texts share would fill a task: its suffixes are counted by their
+hashes instead, which Spark spreads over all tasks.
 
 Defined results: null and short texts lose nothing; repeated rows are separate
 documents, so all their copies of a repeated passage go; a table without
@@ -38,6 +40,7 @@ GRAM = 64
 COVER = 32
 POSITION = np.uint64((1 << 28) - 1)  # low bits of a sort key hold the place: the first of equal grams wins
 SORTED_ROWS = 40_000  # per task
+FREQUENT = 4_000  # rows of one sample string; the suffixes of more are counted, not sorted
 SIDE = COVER - 1
 WEIGHTS = np.cumprod(np.full(COVER, 0xD1342543DE82EF95, np.uint64), dtype=np.uint64)
 
@@ -104,15 +107,22 @@ def cover_rows(data: np.ndarray, start: np.ndarray, suffixes: np.ndarray, distan
     return run, begin, since, until, rank, padded[(begin + COVER)[:, None] + near], padded[(begin + LENGTH + COVER)[:, None] + near]
 
 
-def repeated_suffixes(rank: np.ndarray, before: np.ndarray, after: np.ndarray, since: np.ndarray, until: np.ndarray) -> np.ndarray:
-    """Which of the ``COVER`` suffixes of each row occur again among the rows (rows x COVER)."""
+def suffix_keys(pdf: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the ``COVER`` suffixes of each cover row, and which of them the row stands for (both rows x COVER)."""
+    rank = pdf["rank"].to_numpy(np.int64).view(np.uint64)
+    before, after = (np.frombuffer(b"".join(pdf[c]), np.uint8).reshape(-1, SIDE) for c in ("before", "after"))
     keys = np.zeros((len(rank), COVER), np.uint64)
     keys[:, :SIDE] = np.cumsum((BYTES[before] * WEIGHTS[:SIDE])[:, ::-1], axis=1, dtype=np.uint64)[:, ::-1]
     keys = mixed(keys)
     keys[:, 1:] += np.cumsum(BYTES[after] * WEIGHTS[:SIDE], axis=1, dtype=np.uint64)
     keys = mixed(keys + rank[:, None] * np.uint64(BYTES[0]) + WEIGHTS)
     place = np.arange(COVER)
-    valid = np.flatnonzero((place >= since[:, None]) & (place <= until[:, None]))
+    return keys, (place >= pdf["since"].to_numpy()[:, None]) & (place <= pdf["until"].to_numpy()[:, None])
+
+
+def repeated_suffixes(keys: np.ndarray, valid: np.ndarray) -> np.ndarray:
+    """Which of the valid suffixes occur again among the rows (rows x COVER)."""
+    valid = np.flatnonzero(valid)
     order = valid[np.argsort(keys.ravel()[valid], kind="stable")]
     same = keys.ravel()[order[1:]] == keys.ravel()[order[:-1]]
     out = np.zeros(keys.size, bool)
@@ -122,8 +132,7 @@ def repeated_suffixes(rank: np.ndarray, before: np.ndarray, after: np.ndarray, s
 
 def _sort_bucket(pdf: pd.DataFrame) -> pd.DataFrame:
     pdf = pdf[pdf["rank"].duplicated(keep=False)]
-    sides = [np.frombuffer(b"".join(pdf[c]), np.uint8).reshape(-1, SIDE) for c in ("before", "after")]
-    again = repeated_suffixes(pdf["rank"].to_numpy(np.int64).view(np.uint64), *sides, pdf["since"].to_numpy(), pdf["until"].to_numpy())
+    again = repeated_suffixes(*suffix_keys(pdf))
     again &= ~pdf["whole"].to_numpy(bool)[:, None]
     edge = np.diff(np.pad(again, ((0, 0), (1, 1))).astype(np.int8), axis=1)
     row, first = np.nonzero(edge == 1)
@@ -132,6 +141,20 @@ def _sort_bucket(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"_key": pdf["_key"].to_numpy()[row], "a": begin + first, "b": begin + last + LENGTH})
 
 
+def _single_suffixes(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in parts:
+        keys, valid = suffix_keys(pdf)
+        row, place = np.nonzero(valid)
+        yield pd.DataFrame({"suffix": keys[valid].view(np.int64), "_key": pdf["_key"].to_numpy()[row], "a": pdf["begin"].to_numpy()[row] + place, "whole": pdf["whole"].to_numpy(bool)[row]})
+
+
+def count_suffixes(covered: DataFrame) -> DataFrame:
+    """Spans of the repeated suffixes of cover rows, found by counting; no sample string meets in one task."""
+    suffixes = written(covered.mapInPandas(_single_suffixes, "suffix long, _key long, a int, whole boolean"), "frequent-suffixes")
+    again = suffixes.groupBy("suffix").agg(F.count("*").alias("n")).filter("n > 1").select("suffix")
+    return suffixes.filter("not whole").join(again, "suffix").select("_key", "a", (F.col("a") + LENGTH).alias("b"))
+
+
 def _cover(df: DataFrame) -> DataFrame:
     """Cover rows of the runs listed beside each text (columns ``_text``, ``_key``, ``runs``)."""
     names = ["_key", "begin", "since", "until", "whole", "rank", "before", "after"]
@@ -165,9 +188,11 @@ def find_spans(df: DataFrame, text: str) -> DataFrame:
     texts = texts.filter(held_keys(listed, "_key")("_key")).dropDuplicates(["_key"]).join(listed, "_key")
     covered = written(_cover(texts), "cover")
     covered = covered.filter(repeated_keys(covered, "rank")("rank"))
-    buckets = max(1, covered.count() // SORTED_ROWS)
-    part = covered.groupBy(F.pmod("rank", F.lit(buckets))).applyInPandas(_sort_bucket, "_key long, a int, b int")
-    return whole.unionByName(part)
+    ranks = written(covered.groupBy("rank").agg(F.count("*").alias("n")), "ranks")
+    frequent = held_keys(ranks.filter(F.col("n") > FREQUENT), "rank")("rank")
+    buckets = max(1, (ranks.agg(F.sum("n")).first()[0] or 0) // SORTED_ROWS)
+    part = covered.filter(~frequent).groupBy(F.pmod("rank", F.lit(buckets))).applyInPandas(_sort_bucket, "_key long, a int, b int")
+    return whole.unionByName(part).unionByName(count_suffixes(covered.filter(frequent)))
 
 
 def cut(text: bytes, spans: np.ndarray) -> tuple[bytes, int, int]:

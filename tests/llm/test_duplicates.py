@@ -3,6 +3,8 @@ import re
 
 import numpy as np
 
+import pytest
+
 from censuskit.llm import exact_duplicates, near_duplicates, repeated_passages
 from censuskit.llm.components import connected_components
 
@@ -79,7 +81,9 @@ def cut_by_brute_force(texts, length=400):
     return out
 
 
-def test_repeated_passages_equal_brute_force(documents):
+@pytest.mark.parametrize("frequent", [2, repeated_passages.FREQUENT])
+def test_repeated_passages_equal_brute_force(documents, monkeypatch, frequent):
+    monkeypatch.setattr(repeated_passages, "FREQUENT", frequent)
     passage, edge = made_up_text(7, 130), made_up_text(8, 90)
     texts = [f"{made_up_text(i, 40)} {passage[i:]} {made_up_text(90 + i, 30)}" for i in range(8)]
     texts += [edge[:400] + "A", "B" + edge[:400], edge[:399] + "C", "é" * 500, "ab" * 600, None, "", "short", passage, passage, "tail " + texts[0][100:700]]
