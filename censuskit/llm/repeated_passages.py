@@ -175,7 +175,7 @@ def _cover(df: DataFrame) -> DataFrame:
 def find_spans(df: DataFrame, text: str) -> DataFrame:
     """Per row key the covered spans ``a`` to ``b``, in bytes; they may overlap."""
     runs = written(find_runs(df, text), "runs")
-    runs = written(runs.filter(repeated_keys(runs, "anchor")("anchor")), "repeated-anchors")
+    runs = runs.filter(repeated_keys(runs, "anchor")("anchor"))
     alike = ["anchor", "distance", "suffixes", "content"]
     kinds = runs.groupBy(*alike).agg(F.count("*").alias("n"), F.min(F.struct("_key", "start")).alias("at"))
     kinds = written(kinds, "run-kinds")
@@ -188,9 +188,8 @@ def find_spans(df: DataFrame, text: str) -> DataFrame:
     texts = texts.filter(held_keys(listed, "_key")("_key")).dropDuplicates(["_key"]).join(listed, "_key")
     covered = written(_cover(texts), "cover")
     covered = covered.filter(repeated_keys(covered, "rank")("rank"))
-    ranks = written(covered.groupBy("rank").agg(F.count("*").alias("n")), "ranks")
-    frequent = held_keys(ranks.filter(F.col("n") > FREQUENT), "rank")("rank")
-    buckets = max(1, (ranks.agg(F.sum("n")).first()[0] or 0) // SORTED_ROWS)
+    frequent = held_keys(covered.groupBy("rank").agg(F.count("*").alias("n")).filter(F.col("n") > FREQUENT), "rank")("rank")
+    buckets = max(1, covered.count() // SORTED_ROWS)
     part = covered.filter(~frequent).groupBy(F.pmod("rank", F.lit(buckets))).applyInPandas(_sort_bucket, "_key long, a int, b int")
     return whole.unionByName(part).unionByName(count_suffixes(covered.filter(frequent)))
 
@@ -212,7 +211,7 @@ def remove_repeats(df: DataFrame, id_column: str = "doc_id", text: str = "text",
     """
     kept = df.columns if keep is None else keep
     keyed = df.select(F.struct(*kept).alias("_row"), F.coalesce(text, F.lit("")).alias("_text"), row_key(id_column, text).alias("_key"))
-    spans = written(find_spans(keyed, "_text"), "spans").groupBy("_key").agg(F.collect_set(F.struct("a", "b")).alias("spans"))
+    spans = find_spans(keyed, "_text").groupBy("_key").agg(F.collect_set(F.struct("a", "b")).alias("spans"))
     spans = written(spans, "document-spans")
     hit = keyed.withColumn("_hit", held_keys(spans, "_key")("_key"))
 
