@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from censuskit.workspace import work_root
 
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 19
 PACKAGE = Path(__file__).resolve().parent.parent
 _shipped: set[str] = set()
 
