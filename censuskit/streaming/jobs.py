@@ -5,10 +5,15 @@ returns the started ``StreamingQuery``; each ``read_*`` function reads the
 job's result table as it stands.  With ``available_now=True`` (the default) a
 run processes every file that has arrived and then stops, which is how a
 scheduled job consumes a landing folder; pass ``False`` to run continuously.
+
+Readers take ``compact=True`` to write the micro-batches so far into one folder,
+which keeps later reads independent of the number of past micro-batches.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,21 +74,41 @@ def _run_number(batch: DataFrame, root: str, folder: str, epoch: int) -> tuple[i
     return max(first, 0) + epoch, max(first, 0)
 
 
-def _committed_epochs(spark: SparkSession, root: str) -> list[str]:
-    paths = []
+def _epoch_paths(spark: SparkSession, root: str) -> tuple[list[str], int]:
+    """Folders that make up the table under ``root``, and its newest micro-batch (-1 without any).
+
+    These are the newest compacted folder and the micro-batches after it.
+    """
+    paths, newest = [], -1
+    for name in reversed(workspace.list_children(spark, f"{root}/compacted")):
+        done = workspace.committed_attempt(spark, f"{root}/compacted/{name}")
+        if done is not None:
+            paths, newest = [done], int(name.split("=")[1])
+            break
+    covered = newest
     for name in workspace.list_children(spark, root):
-        if name.startswith("epoch="):
+        if name.startswith("epoch=") and int(name[6:]) > covered:
             done = workspace.committed_attempt(spark, f"{root}/{name}")
             if done is not None:
                 paths.append(done)
-    return paths
+                newest = int(name[6:])
+    return paths, newest
+
 
+def _read_epochs(spark: SparkSession, root: str, schema: str, compact: bool,
+                 merge: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    """All rows that the micro-batches wrote.
 
-def _read_epochs(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    paths = _committed_epochs(spark, root)
+    With ``compact`` they are first written together, reduced by ``merge``, so
+    that later reads open that folder and the micro-batches after it only.
+    """
+    paths, newest = _epoch_paths(spark, root)
     if not paths:
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(*paths)
+    rows = spark.read.parquet(*paths)
+    if compact and len(paths) > 1:
+        rows = spark.read.parquet(workspace.write_once(merge(rows), f"{root}/compacted/upto={newest:012d}"))
+    return rows
 
 
 # -- curated person table ------------------------------------------------------------
@@ -122,13 +147,13 @@ def start_validation(stream: DataFrame, codes: dict[str, list[int]], out_dir: st
     return _start(stream.writeStream.foreachBatch(route), checkpoint, available_now)
 
 
-def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
+def read_quarantine(spark: SparkSession, out_dir: str, compact: bool = False) -> DataFrame:
     schema = T.StructType(PERSONS.fields + [T.StructField("reasons", T.ArrayType(T.StringType()))])
-    return _read_epochs(spark, f"{out_dir}/quarantine", schema.simpleString())
+    return _read_epochs(spark, f"{out_dir}/quarantine", schema.simpleString(), compact)
 
 
-def read_valid(spark: SparkSession, out_dir: str) -> DataFrame:
-    return _read_epochs(spark, f"{out_dir}/valid", PERSONS.simpleString())
+def read_valid(spark: SparkSession, out_dir: str, compact: bool = False) -> DataFrame:
+    return _read_epochs(spark, f"{out_dir}/valid", PERSONS.simpleString(), compact)
 
 
 # -- running income totals per state (stateful) -------------------------------------
@@ -152,14 +177,21 @@ def start_state_totals(stream: DataFrame, out_dir: str, checkpoint: str,
     return _start(totals.writeStream.outputMode("update").foreachBatch(emit), checkpoint, available_now)
 
 
-def read_state_totals(spark: SparkSession, out_dir: str) -> DataFrame:
+def _last_totals(updates: DataFrame) -> DataFrame:
+    """The newest totals of every state in every query."""
+    newest = F.max(F.struct("epoch", "n", "sum_income", "max_income")).alias("t")
+    last = updates.groupBy("st", "first_epoch").agg(newest)
+    return last.select("st", "t.n", "t.sum_income", "t.max_income", "t.epoch", "first_epoch")
+
+
+def read_state_totals(spark: SparkSession, out_dir: str, compact: bool = False) -> DataFrame:
     updates = _read_epochs(
-        spark, out_dir, "st int, n bigint, sum_income double, max_income double, epoch bigint, first_epoch bigint"
+        spark, out_dir, "st int, n bigint, sum_income double, max_income double, epoch bigint, first_epoch bigint",
+        compact, _last_totals,
     )
     # Each query keeps totals of its own input; a state's total adds up the last ones of all queries.
-    last = updates.groupBy("st", "first_epoch").agg(F.max_by(F.struct("n", "sum_income", "max_income"), "epoch").alias("t"))
-    totals = last.groupBy("st").agg(
-        F.sum("t.n").alias("n"), F.sum("t.sum_income").alias("sum_income"), F.max("t.max_income").alias("max_income")
+    totals = _last_totals(updates).groupBy("st").agg(
+        F.sum("n").alias("n"), F.sum("sum_income").alias("sum_income"), F.max("max_income").alias("max_income")
     )
     return totals.select("st", "n", "sum_income", (F.col("sum_income") / F.col("n")).alias("avg_income"), "max_income")
 
@@ -181,10 +213,14 @@ def start_daily_responses(stream: DataFrame, out_dir: str, checkpoint: str,
     return _start(stream.writeStream.foreachBatch(emit), checkpoint, available_now)
 
 
-def read_daily_responses(spark: SparkSession, out_dir: str) -> DataFrame:
-    partials = _read_epochs(spark, out_dir, "st int, day date, serialno bigint, sporder int, rows bigint")
-    per_person = partials.groupBy("st", "day", *PERSON_KEY).agg(F.sum("rows").alias("rows"))
-    return per_person.groupBy("st", "day").agg(
+def _rows_per_person(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("st", "day", *PERSON_KEY).agg(F.sum("rows").alias("rows"))
+
+
+def read_daily_responses(spark: SparkSession, out_dir: str, compact: bool = False) -> DataFrame:
+    partials = _read_epochs(spark, out_dir, "st int, day date, serialno bigint, sporder int, rows bigint",
+                            compact, _rows_per_person)
+    return _rows_per_person(partials).groupBy("st", "day").agg(
         F.count(F.lit(1)).alias("persons"), F.sum("rows").cast("bigint").alias("rows")
     )
 
@@ -225,14 +261,15 @@ def start_upload_parse(stream: DataFrame, out_dir: str, checkpoint: str,
     return _start(stream.writeStream.foreachBatch(route), checkpoint, available_now)
 
 
-def read_upload_accepted(spark: SparkSession, out_dir: str) -> DataFrame:
+def read_upload_accepted(spark: SparkSession, out_dir: str, compact: bool = False) -> DataFrame:
     return _read_epochs(
         spark, f"{out_dir}/accepted",
         "upload_id bigint, line_no int, received_at timestamp, serialno bigint, sporder int, st int, "
         "puma int, agep int, schl int, sex int, rac1p int, wkhp int, pincp double, wagp double",
+        compact,
     )
 
 
-def read_upload_rejected(spark: SparkSession, out_dir: str) -> DataFrame:
+def read_upload_rejected(spark: SparkSession, out_dir: str, compact: bool = False) -> DataFrame:
     return _read_epochs(spark, f"{out_dir}/quarantine",
-                        "upload_id bigint, line_no int, line string, reason string")
+                        "upload_id bigint, line_no int, line string, reason string", compact)

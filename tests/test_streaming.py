@@ -60,6 +60,39 @@ def test_validation_totals_and_daily_counts(spark, fresh_workdir):
     assert days == {(day(-5), 2, 2), (day(-4), 1, 1), (day(-200), 1, 1), (day(-3), 1, 2)}
 
 
+def test_reads_after_compaction_open_the_compacted_folder_and_later_batches(spark, fresh_workdir):
+    root, rows = f"{fresh_workdir}/compacted", batches(spark)
+    reads = {
+        "valid": (lambda s, c: S.start_validation(s, CODES, f"{root}/checked", c), S.read_valid, f"{root}/checked"),
+        "totals": (lambda s, c: S.start_state_totals(s, f"{root}/totals", c), S.read_state_totals, f"{root}/totals"),
+        "daily": (lambda s, c: S.start_daily_responses(s, f"{root}/daily", c), S.read_daily_responses, f"{root}/daily"),
+    }
+
+    def arrive(i):
+        workspace.write_once(persons_df(spark, rows[i]).coalesce(1), f"{root}/landing/arrival-{i}")
+        for name, (start, _, _) in reads.items():
+            start(S.person_stream(spark, f"{root}/landing/*/*"), f"{root}/checkpoints/{name}").awaitTermination()
+
+    def epochs(df):
+        return {part for file in df.inputFiles() for part in file.split("/") if part.startswith(("epoch=", "upto="))}
+
+    arrive(0)
+    arrive(1)
+    for _, read, out in reads.values():
+        before = sorted(read(spark, out).collect())
+        assert sorted(read(spark, out, compact=True).collect()) == before
+        assert all(name.startswith("upto=") for name in epochs(read(spark, out)))
+    arrive(2)
+    for _, read, out in reads.values():
+        opened = epochs(read(spark, out))
+        covered = max(int(name[5:]) for name in opened if name.startswith("upto="))
+        later = [int(name[6:]) for name in opened if name.startswith("epoch=")]
+        assert later and min(later) > covered
+    assert S.read_valid(spark, f"{root}/checked").count() == 5
+    assert S.read_state_totals(spark, f"{root}/totals", compact=True).first().n == 6
+    assert S.read_daily_responses(spark, f"{root}/daily", compact=True).agg({"rows": "sum"}).first()[0] == 6
+
+
 def test_upload_stream_equals_batch_parse(spark, fresh_workdir):
     from censuskit.sources.uploads import parse_lines
     from tests.test_uploads import MADE_UP, T0 as UPLOAD_T0, as_rows
