@@ -179,16 +179,16 @@ def find_links(df: DataFrame, sets: DataFrame, text: str, id_column: str) -> Dat
 
 
 def grouped_rows(df: DataFrame, id_column: str, text: str) -> DataFrame:
-    """Per row ``_id``, ``_key``, ``n_shingles``, its ``_component`` (null without words) and the component's smallest id."""
+    """Per row ``_id``, ``_key``, ``n_shingles``, its ``_component`` (null without words), the component's smallest id and rows."""
     rows = written(sketch(df, id_column, text), "sketches")
     first = F.max(F.struct("_key", "_signature")).alias("x")
-    sets = rows.filter("_set is not null").groupBy("_set").agg(F.min("_id").alias("_first"), first).select("_set", "_first", "x.*")
+    sets = rows.filter("_set is not null").groupBy("_set").agg(F.min("_id").alias("_first"), F.count("*").alias("_rows"), first).select("_set", "_first", "_rows", "x.*")
     sets = written(sets, "sets")
     links = connected_components(find_links(df, sets, text, id_column))
-    member = sets.join(links.withColumnRenamed("node", "_set"), "_set", "left").select("_set", "_first", F.coalesce("component", "_set").alias("_component"))
-    least = member.groupBy("_component").agg(F.min("_first").alias("component_id"))
-    named = member.join(least, "_component").select("_set", "_component", "component_id")
-    return rows.join(named, "_set", "left").select("_id", "_key", "n_shingles", "_component", "component_id")
+    member = sets.join(links.withColumnRenamed("node", "_set"), "_set", "left").select("_set", "_first", "_rows", F.coalesce("component", "_set").alias("_component"))
+    least = member.groupBy("_component").agg(F.min("_first").alias("component_id"), F.sum("_rows").alias("component_rows"))
+    named = member.join(least, "_component").select("_set", "_component", "component_id", "component_rows")
+    return rows.join(named, "_set", "left").select("_id", "_key", "n_shingles", "_component", "component_id", "component_rows")
 
 
 def find_near_duplicates(df: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
@@ -203,9 +203,8 @@ def drop_near_duplicates(df: DataFrame, id_column: str = "doc_id", text: str = "
 
     Only rows that have a near duplicate are shuffled.
     """
-    rows = written(grouped_rows(df, id_column, text).filter("_component is not null").select("_key", "_component"), "components")
-    several = rows.groupBy("_component").agg(F.count("*").alias("n")).filter("n > 1").select("_component")
-    several = written(rows.join(several, "_component").distinct(), "near-duplicates")
+    several = grouped_rows(df, id_column, text).filter("component_rows > 1").select("_key", "_component").distinct()
+    several = written(several, "near-duplicates")
     keyed = df.select(F.struct(*df.columns).alias("_row"), row_key(id_column, text).alias("_key"))
     keyed = keyed.withColumn("_hit", held_keys(several, "_key")("_key"))
     group = F.coalesce("_component", "_key")
