@@ -17,12 +17,19 @@ from pyspark.sql import functions as F
 from censuskit.workspace import work_root
 
 CHUNK_BYTES = 1 << 19
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
 PACKAGE = Path(__file__).resolve().parent.parent
 _shipped: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Send this library to the executors, once per application, as ``--py-files`` would."""
+    """Send this library to the executors, once per application, as ``--py-files`` would.
+
+    Whole texts travel in Arrow batches, so a session without a limit of its own
+    for their size gets ``BATCH_BYTES``.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
     context = spark.sparkContext
     if context.applicationId not in _shipped:
         target = Path(tempfile.mkdtemp(prefix="ship-")) / PACKAGE.name
