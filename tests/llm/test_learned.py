@@ -1,5 +1,6 @@
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from censuskit.llm import language_codes, quality_discriminant, queries
 
 
@@ -17,6 +18,14 @@ def test_languages_of_odd_texts(documents):
     assert {r.lang_pred for r in language_codes.predict(rows, nothing).collect()} == {"und"}
 
 
+def test_documents_stay_when_no_language_is_known(spark, documents):
+    rows = documents([(1, "the cat"), (2, None), (3, ""), (4, "12 !"), (5, "é"), (6, "der Hund")])
+    unlabelled = rows.withColumn("lang", F.lit(None).cast("string"))
+    assert sorted((r.doc_id, r.lang) for r in corpus_pipeline.keep_known_languages(spark, unlabelled, "").collect()) == [(1, None), (5, None), (6, None)]
+    labelled = rows.withColumn("lang", F.when(F.col("doc_id") == 1, "en"))
+    assert sorted((r.doc_id, r.lang) for r in corpus_pipeline.keep_known_languages(spark, labelled, "").collect()) == [(1, "en"), (5, "en"), (6, "en")]
+
+
 def test_codewords_differ_in_several_bits():
     for n in (3, 4, 6, 12):
         code = language_codes.codewords(n)
