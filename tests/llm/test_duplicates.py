@@ -1,10 +1,13 @@
 import random
 import re
+from collections import Counter
 
 import numpy as np
 
 import pytest
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from censuskit.llm import exact_duplicates, near_duplicates, repeated_passages
 from censuskit.llm.components import connected_components
 
@@ -94,3 +97,40 @@ def test_repeated_passages_equal_brute_force(documents, monkeypatch, frequent):
     same = repeated_passages.without_repeats(documents([(1, passage), (1, passage), (None, "é x")])).collect()
     assert sorted(r.text for r in same) == ["", "", "é x"]
     assert repeated_passages.remove_repeats(documents([])).count() == 0
+
+
+def cut_words_by_brute_force(texts, words):
+    data = [(t or "").encode() for t in texts]
+    spans = [[m.span() for m in re.finditer(rb"[^\x20\x09-\x0D]+", d)] for d in data]
+    strings = [[(s[i][0], s[i + words - 1][1]) for i in range(len(s) - words + 1)] for s in spans]
+    seen = Counter(d[a:b] for d, s in zip(data, strings) for a, b in s)
+    out = []
+    for d, s in zip(data, strings):
+        gone = np.zeros(len(d), bool)
+        for a, b in s:
+            if seen[d[a:b]] > 1:
+                gone[a:b] = True
+        out.append(bytes(np.frombuffer(d, np.uint8)[~gone]).decode())
+    return out
+
+
+def test_short_passages_of_many_words_are_cut(spark, documents):
+    letters = " ".join(random.Random(3).choices("abcdefghij", k=51))  # 101 bytes
+    passage, fifty = made_up_text(11, 51), made_up_text(12, 50)
+    left, middle, right = made_up_text(13, 30), made_up_text(14, 19), made_up_text(15, 30)
+    texts = [f"{made_up_text(20 + i, 9)} {p} {made_up_text(40 + i, 9)}" for i, p in enumerate([letters, letters, passage, passage, fifty, fifty])]
+    # Two repeats of 49 words overlap in a longer stretch that does not occur again.
+    texts += [f"{left} {middle} {right}", f"x {left} {middle} y", f"z {middle} {right} v", None, "", "é " * 60, passage[1:] + "s"]
+    want = cut_words_by_brute_force(texts, 51)
+    assert len(passage) < 400 and passage not in want[2] and letters not in want[0] and want[4:9] == texts[4:9]
+    docs = documents(enumerate(texts)).withColumn("n_chars", F.length("text").cast("long"))
+    found = {r.doc_id: r for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
+    assert [found[i].text or "" for i in range(len(texts))] == want
+
+
+@pytest.mark.parametrize("length", [64, 101, 150])
+def test_repeated_passages_of_other_lengths(documents, length):
+    passage = made_up_text(7, 130)
+    texts = [f"{made_up_text(i, 20)} {passage[i * 9 : i * 9 + length + i - 2]} {made_up_text(90 + i, 20)}" for i in range(8)] + [passage, "ab" * 200]
+    found = repeated_passages.remove_repeats(documents(enumerate(texts)), length=length).collect()
+    assert {r.doc_id: bytes(r.kept_bytes) for r in found} == dict(enumerate(cut_by_brute_force(texts, length)))
