@@ -84,6 +84,6 @@ def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten nearest embeddings, by binary code, of every embedding whose id is divisible by 20."""
-    codes = written(binary_search.binary_codes(table(spark, data_dir, "embeddings"), "vec_id", "embedding"), "binary-codes")
-    return binary_search.nearest(codes, codes.filter("id % 20 = 0"))
+    """The ten nearest embeddings, by cosine distance, of every embedding whose id is divisible by 20."""
+    vectors = table(spark, data_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    return binary_search.nearest_vectors(vectors, vectors.filter("id % 20 = 0"))

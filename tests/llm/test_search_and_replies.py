@@ -3,7 +3,7 @@ import datetime as dt
 import numpy as np
 from pyspark.sql import functions as F
 
-from censuskit.llm import binary_search, reply_trees, revisits
+from censuskit.llm import binary_search, queries, reply_trees, revisits
 
 
 def test_nearest_codes_equal_brute_force(spark):
@@ -19,6 +19,26 @@ def test_nearest_codes_equal_brute_force(spark):
     assert found == want
 
 
+def test_nearest_embeddings_are_those_of_brute_force(spark, data_dir):
+    rows = queries.table(spark, data_dir, "embeddings").filter("vec_id is not null and embedding is not null").toPandas()
+    x, ids = np.stack(rows["embedding"].to_numpy()).astype(float), rows["vec_id"].to_numpy()
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    found = queries.search_embeddings(spark, data_dir).toPandas().groupby("query_id")["id"].agg(set)
+    asked = np.flatnonzero(ids % 20 == 0)
+    true = {ids[i]: set(ids[np.argsort(-(x @ x[i]), kind="stable")[:10]]) for i in asked}
+    assert set(found.index) == set(true)
+    assert np.mean([len(found[i] & near) / 10 for i, near in true.items()]) >= 0.9
+
+
+def test_nearest_vectors_with_copies_and_odd_rows(spark):
+    rows = [(i, [1.0, 0.0]) for i in range(20)] + [(20, [2.0, 2.0]), (21, [0.0, 3.0]), (22, [0.0, 0.0]), (23, None), (None, [1.0, 0.0]), (24, [])]
+    index = spark.createDataFrame(rows, "id long, vector array<float>")
+    found = binary_search.nearest_vectors(index, index.filter("id in (0, 20, 23)"), k=3).orderBy("query_id", "rank").collect()
+    assert [(r.query_id, r.id, round(r.distance, 6)) for r in found] == [(0, 0, 0), (0, 1, 0), (0, 2, 0), (20, 20, 0), (20, 0, 0.292893), (20, 1, 0.292893)]
+    few = binary_search.nearest_vectors(index.filter("id > 19"), index.filter("id = 21"), k=9).orderBy("rank").collect()
+    assert [(r.id, round(r.distance, 6)) for r in few] == [(21, 0), (20, 0.292893), (22, 1)]
+
+
 def test_codes_of_odd_vectors(spark):
     rows = spark.createDataFrame([(1, [0.1, 0.2]), (2, None), (None, [0.1, 0.2]), (3, [])], "id long, v array<float>")
     assert [r.id for r in binary_search.binary_codes(rows, "id", "v").collect()] == [1]
