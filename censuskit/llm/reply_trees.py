@@ -12,7 +12,7 @@ assistant's texts by their start (from 1) and length in code points.
 
 Defined results: null texts and roles are empty; a message whose parent is
 missing starts a tree of its own path; messages that answer each other in a circle
-belong to no path; equal scores are ranked by the leaf's id; of messages with the same id
+belong to no path; messages without a tree or node id have no place in a tree and are left out; equal scores are ranked by the leaf's id; of messages with the same id
 all are kept.  Columns of the input other than those named are ignored.
 """
 

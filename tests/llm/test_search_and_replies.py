@@ -59,6 +59,14 @@ def test_reply_trees_choose_the_best_branch(spark):
     assert reply_trees.format_conversations(messages.limit(0)).count() == 0
 
 
+def test_messages_without_ids_are_left_out(spark):
+    # Made-up chat turns.
+    rows = [(1, 1, None, "user", "a", 0.5), (1, 2, 1, "assistant", "b", 0.5), (1, None, 1, "assistant", "no node", 0.9), (None, 1, None, "user", "no tree", 0.9)]
+    messages = spark.createDataFrame(rows, "tree long, node long, parent long, role string, text string, score double")
+    out = reply_trees.format_conversations(messages, branches=9).select("tree", reply_trees.read_turns(F.col("formatted")).alias("turns"))
+    assert [(r.tree, [t.text for t in r.turns]) for r in out.collect()] == [(1, ["a", "b"])]
+
+
 def test_long_conversation(spark):
     turns = spark.range(500).select(F.lit(1).alias("tree"), F.col("id").alias("turn"), F.lit("assistant").alias("role"), F.col("id").cast("string").alias("text"), F.lit(0.0).alias("score"))
     out = reply_trees.format_conversations(reply_trees.chain_replies(turns, "tree", ["turn"]))
