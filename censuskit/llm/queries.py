@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from censuskit.llm import binary_search, curve_packing, exact_duplicates, forced_boundaries, language_codes, near_duplicates, quality_discriminant, repeated_passages
+from censuskit.llm import binary_search, curve_packing, exact_duplicates, forced_boundaries, language_codes, merkle_manifest, near_duplicates, quality_discriminant, repeated_passages, vector_codes, vector_graph
 from censuskit.llm.shared import ship_package, written
 
 END_OF_DOCUMENT = 2
@@ -87,3 +88,28 @@ def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest embeddings, by cosine distance, of every embedding whose id is divisible by 20."""
     vectors = table(spark, data_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
     return binary_search.nearest_vectors(vectors, vectors.filter("id % 20 = 0"))
+
+
+def prove_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Proof of every document in a manifest by language; some documents are tampered with to show that their proof fails."""
+    fields = ["doc_id", "source", "lang", "n_chars", "text"]
+    documents = table(spark, data_dir, "documents")
+    changed = merkle_manifest.leaf_hash("doc_id", "source", "lang", F.col("n_chars") + 1, "text")
+    tampered = documents.withColumn("tampered", F.when(id_remainder("doc_id", 7) == 0, changed))
+    proofs = merkle_manifest.prove(tampered, fields, "lang", "doc_id", keep=["doc_id", "tampered"])
+    folded = proofs.withColumn("folded_root", merkle_manifest.fold(F.coalesce("tampered", "leaf")))
+    return folded.select("doc_id", "leaf", "subroot", "root", merkle_manifest.siblings_hash().alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def compress_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four-byte code of every embedding with its error, its label's error and a digest of the codebooks."""
+    coded, codebooks = vector_codes.fit_codes(table(spark, data_dir, "embeddings"), keep=["vec_id", "label"])
+    totals = coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    digest = sha256(",".join(str(x) for book in codebooks for x in book.ravel().tolist()).encode()).hexdigest()
+    joined = coded.join(totals, F.col("label").eqNullSafe(F.col("_label")))
+    return joined.select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def find_near_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings with equal labels and a cosine of 0.93 or more."""
+    return vector_graph.find_near_vectors(table(spark, data_dir, "embeddings"))
