@@ -99,3 +99,38 @@ def silhouette_by_cluster(df: DataFrame, features: str, cluster: str, dim: int)
 def silhouette(df: DataFrame, features: str, cluster: str, dim: int) -> DataFrame:
     """One row: the mean silhouette over all rows."""
     return silhouette_scores(df, features, cluster, dim).agg(F.avg("s").alias("silhouette"))
+
+
+def compare_clusterings(df: DataFrame, models: dict[int, KMeansModel], features: str, dim: int) -> DataFrame:
+    """(k, silhouette, cost, smallest_n) of several k-means models over the same rows.
+
+    All models assign the rows together.  One aggregate describes the groups of
+    every model; a second pass scores each row in each model.
+    """
+    x = df.select(features)
+    for k, model in models.items():
+        x = kmeans_assign(x, model, f"_c{k}")
+    x = x.select(_as_array(df, features).alias("_x"), F.array(*[F.struct(F.lit(k).alias("k"), F.col(f"_c{k}").alias("c")) for k in models]).alias("_in"))
+    x = x.withColumn("_nn", sum((F.col("_x")[i] * F.col("_x")[i] for i in range(dim)), F.lit(0.0)))
+    groups = x.select(F.explode("_in").alias("g"), "_x", "_nn").groupBy("g.k", "g.c").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("_nn").alias("q"), F.array(*[F.sum(F.col("_x")[i]) for i in range(dim)]).alias("sums")
+    ).collect()  # one row per group of each model
+    spark, described = df.sparkSession, []
+    for k, model in models.items():
+        own = [g for g in groups if g["k"] == k]
+        centres = model.clusterCenters()
+        cost = sum(g["q"] - 2 * sum(a * b for a, b in zip(centres[g["c"]], g["sums"])) + g["n"] * sum(a * a for a in centres[g["c"]]) for g in own)
+        described.append((k, float(cost), min(g["n"] for g in own), [(g["c"], g["n"], g["q"], g["sums"]) for g in own]))
+    table = spark.createDataFrame(described, "k int, cost double, smallest_n long, groups array<struct<c:int,n:long,q:double,sums:array<double>>>")
+    rows = x.select(F.explode("_in").alias("g"), "_x", "_nn").select(F.col("g.k").alias("k"), F.col("g.c").alias("_c"), "_x", "_nn").join(F.broadcast(table), "k")
+
+    def total(other: Column) -> Column:
+        dot = sum((F.col("_x")[i] * other["sums"][i] for i in range(dim)), F.lit(0.0))
+        return other["n"] * F.col("_nn") - 2 * dot + other["q"]
+
+    own = F.filter("groups", lambda g: g["c"] == F.col("_c"))[0]
+    apart = F.array_min(F.transform(F.filter("groups", lambda g: g["c"] != F.col("_c")), lambda g: total(g) / g["n"]))
+    rows = rows.withColumns({"_a": F.when(own["n"] > 1, total(own) / (own["n"] - 1)), "_b": apart})
+    widest = F.greatest("_a", "_b")
+    s = F.when(F.col("_a").isNull() | F.col("_b").isNull() | (widest == 0), F.lit(0.0)).otherwise((F.col("_b") - F.col("_a")) / widest)
+    return rows.groupBy("k", "cost", "smallest_n").agg(F.avg(s).alias("silhouette")).select("k", "silhouette", "cost", "smallest_n")

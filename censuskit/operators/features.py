@@ -14,16 +14,22 @@ from dataclasses import dataclass
 
 from pyspark.ml.feature import StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from censuskit.schema import CATEGORICAL_COLUMNS
 
 
+def category_value(df: DataFrame, col: str) -> Column:
+    """What a category is indexed by: text as it is, any other code as a double."""
+    return F.col(col) if isinstance(df.schema[col].dataType, StringType) else F.col(col).cast("double")
+
+
 def category_counts(df: DataFrame, cols: Sequence[str] = tuple(CATEGORICAL_COLUMNS)) -> DataFrame:
     """(column, label, n) for every value of every listed column, in one pass."""
     entries = F.array(*[
-        F.struct(F.lit(c).alias("column"), F.col(c).cast("double").cast("string").alias("label"))
+        F.struct(F.lit(c).alias("column"), category_value(df, c).cast("string").alias("label"))
         for c in cols
     ])
     return (
@@ -90,7 +96,7 @@ def fit_category_index(df: DataFrame, cols: Sequence[str] = tuple(CATEGORICAL_CO
 def encode_categories(df: DataFrame, index: CategoryIndex,
                       cols: Sequence[str] = tuple(CATEGORICAL_COLUMNS)) -> DataFrame:
     """Add ``<col>_idx`` for each column; an unseen value or a null fails the job."""
-    staged = df.withColumns({f"{c}__dbl": F.col(c).cast("double") for c in cols})
+    staged = df.withColumns({f"{c}__dbl": category_value(df, c) for c in cols})
     for indexer in index.indexers:
         staged = indexer.transform(staged)
     return staged.drop(*[f"{c}__dbl" for c in cols])

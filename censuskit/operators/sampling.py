@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from censuskit.functions.columns import key_bucket
@@ -68,3 +68,38 @@ def keyed_sample(df: DataFrame, fraction: float = 0.001, seed: int = 42,
 def bernoulli_sample(df: DataFrame, fraction: float = 0.001, seed: int = 42) -> DataFrame:
     """Each row kept independently with chance ``fraction``, without replacement."""
     return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+
+
+def with_rank(df: DataFrame, by: str, out: str = "rank") -> DataFrame:
+    """Add each row's place, from 0, in the order of ``by``, without sorting everything in one task.
+
+    The rows are range-sorted; one small row per partition says where it begins.
+    The order of rows with equal ``by`` depends on the layout, so write the result before reading it twice.
+    """
+    placed = df.repartitionByRange(by).sortWithinPartitions(by).withColumn("_at", F.monotonically_increasing_id())
+    placed = placed.withColumn("_part", F.shiftright("_at", 33))
+    parts = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    before = F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    starts = parts.select("_part", before.alias("_before"))
+    place = F.col("_before") + F.col("_at").bitwiseAND((1 << 33) - 1)
+    return placed.join(starts, "_part").withColumn(out, place).drop("_at", "_part", "_before")
+
+
+def shuffled_columns(df: DataFrame, cols: Sequence[str], seed: int = 42) -> DataFrame:
+    """Add ``shuffled_<col>``: the column's values dealt out anew among all rows.
+
+    The rows get a random order, and each column takes its values from the row a
+    different distance further on, so every value is used exactly once.
+    """
+    order = df.withColumn("_order", F.xxhash64(F.lit(seed), *df.columns))
+    ranked = with_rank(order, "_order", "_rank").drop("_order")
+    n = df.count()
+    places = F.array(*[
+        F.struct(F.pmod(F.col("_rank") - (i * n) // (len(cols) + 1), F.lit(max(n, 1))).alias("_rank"), F.lit(i).alias("i"), F.col(c).cast("double").alias("v"))
+        for i, c in enumerate(cols, 1)
+    ])
+    row = F.struct(F.col("_rank"), F.lit(0).alias("i"), F.lit(None).cast("double").alias("v"))
+    dealt = ranked.select(F.struct(*df.columns).alias("_row"), F.explode(F.concat(F.array(row), places)).alias("d"))
+    own = F.max(F.when(F.col("d.i") == 0, F.col("_row"))).alias("_row")
+    values = [F.max(F.when(F.col("d.i") == i, F.col("d.v"))).alias(f"shuffled_{c}") for i, c in enumerate(cols, 1)]
+    return dealt.groupBy("d._rank").agg(own, *values).select("_row.*", *[f"shuffled_{c}" for c in cols])

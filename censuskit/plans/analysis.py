@@ -41,7 +41,8 @@ from censuskit.operators.sampling import bernoulli_sample, random_split_column
 from censuskit.operators.stats import approx_quantiles, attach_single
 from censuskit.plans.features import prepare_features
 from censuskit.plans.segments import cluster_profile
-from censuskit.schema import FEATURE_SLOTS, ROW_ID, TARGET
+from censuskit.schema import Roles
+from censuskit.sources.person_csv import read_inferred_csv
 from censuskit.sources.tables import read_persons
 from pyspark.ml.clustering import KMeansModel
 
@@ -77,25 +78,30 @@ _LOADERS = {
 class IncomeAnalysis:
     """One run of the survey job over the person records at ``source``.
 
-    ``source`` is a folder with the survey's tables, or anything else that
-    ``read`` turns into person rows: ``read_person_csv`` takes CSV files, and a
-    function of one's own may rename columns or join tables.
+    ``source`` is a table, a folder with the survey's tables, or anything else that
+    ``read`` turns into rows: ``read_person_csv`` takes CSV files, and a function of
+    one's own may join tables.  ``roles`` names the feature, income and identity columns.
+
+    Finished steps are reused by later runs with the same source, settings and
+    reader.  A table, or a reader without a name of its own, is only recognised by ``key``.
     """
 
-    def __init__(self, spark: SparkSession, source: str, settings: Settings = Settings(),
-                 read: Callable[[SparkSession, str], DataFrame] = read_persons):
+    def __init__(self, spark: SparkSession, source: str | DataFrame, settings: Settings = Settings(),
+                 read: Callable[[SparkSession, str], DataFrame] = read_persons, roles: Roles = Roles(), key: str | None = None):
         self.spark = spark
         self.source = source
         self.read = read
         self.settings = settings
-        self.base = workspace.job_dir(spark, "analysis", source, settings, read.__qualname__)
+        self.roles = roles
+        self.key = workspace.source_key(source, read, key)
+        self.base = workspace.job_dir(spark, "analysis", source, settings, self.key, roles)
         self._prepared = None
 
     # -- shared inputs -------------------------------------------------------
     @property
     def prepared(self):
         if self._prepared is None:
-            self._prepared = prepare_features(self.spark, self.source, self.read)
+            self._prepared = prepare_features(self.spark, self.source, self.read, self.roles, self.key)
         return self._prepared
 
     def _step(self, name: str, build) -> DataFrame:
@@ -127,7 +133,7 @@ class IncomeAnalysis:
         return self._step(
             "segments/assignments",
             lambda: kmeans_assign(self.prepared.table, self.kmeans()).select(
-                *ROW_ID, "agep", "schl", TARGET, "features", "cluster"
+                *self.roles.kept, *self.roles.columns, "features", "cluster"
             ),
         )
 
@@ -135,32 +141,32 @@ class IncomeAnalysis:
         return self._step(
             "segments/centres",
             lambda: self.spark.createDataFrame(
-                centre_rows(self.kmeans(), FEATURE_SLOTS), "cluster int, feature string, value double"
+                centre_rows(self.kmeans(), self.roles.slots), "cluster int, feature string, value double"
             ),
         )
 
     def profile(self) -> DataFrame:
         def build():
             assigned = self.assignments()
-            score = silhouette(assigned, "features", "cluster", len(FEATURE_SLOTS))
-            return attach_single(cluster_profile(assigned), score).coalesce(1)
+            score = silhouette(assigned, "features", "cluster", len(self.roles.slots))
+            return attach_single(cluster_profile(assigned, means=self.roles.means), score).coalesce(1)
 
         return self._step("segments/profile", build).orderBy("cluster")
 
     # -- regression -----------------------------------------------------------
     def model(self, name: str):
-        s = self.settings
+        s, y = self.settings, self.roles.target
         k = self.prepared.max_categories
         fits = {
-            "LR": lambda: M.linear_regression(self.train()),
-            "DT": lambda: M.decision_tree(self.train(), max_depth=s.tree_depth, max_categories=k,
+            "LR": lambda: M.linear_regression(self.train(), y),
+            "DT": lambda: M.decision_tree(self.train(), y, max_depth=s.tree_depth, max_categories=k,
                                           seed=s.seed),
-            "RF": lambda: M.random_forest(self.train(), num_trees=s.forest_trees, max_depth=s.tree_depth,
+            "RF": lambda: M.random_forest(self.train(), y, num_trees=s.forest_trees, max_depth=s.tree_depth,
                                           max_categories=k, seed=s.seed),
-            "GBT": lambda: M.gradient_boosting(self.train(), max_iter=s.boost_rounds,
+            "GBT": lambda: M.gradient_boosting(self.train(), y, max_iter=s.boost_rounds,
                                                max_depth=s.boost_depth, step_size=s.boost_step,
                                                max_categories=k, seed=s.seed),
-            "SVM": lambda: M.linear_svc(threshold_label(self.train(), TARGET, self.threshold()),
+            "SVM": lambda: M.linear_svc(threshold_label(self.train(), y, self.threshold()),
                                         max_iter=s.svm_iterations, reg_param=s.svm_penalty),
         }
         path = workspace.save_model_once(self.spark, f"{self.base}/models/{name}", fits[name])
@@ -171,7 +177,7 @@ class IncomeAnalysis:
         return self._step(
             f"predictions/{name}",
             lambda: M.score(self.test(), self.model(name)).select(
-                *ROW_ID, TARGET, F.col("prediction").cast("double")
+                *self.roles.kept, self.roles.target, F.col("prediction").cast("double")
             ),
         )
 
@@ -179,9 +185,9 @@ class IncomeAnalysis:
         def build():
             stacked = None
             for name in REGRESSORS:
-                part = self.predictions(name).select(F.lit(name).alias("model"), TARGET, "prediction")
+                part = self.predictions(name).select(F.lit(name).alias("model"), self.roles.target, "prediction")
                 stacked = part if stacked is None else stacked.unionByName(part)
-            return grouped_regression_metrics(stacked, TARGET, "prediction", ["model"]).select(
+            return grouped_regression_metrics(stacked, self.roles.target, "prediction", ["model"]).select(
                 "model", "rmse", "r2"
             ).coalesce(1)
 
@@ -192,7 +198,7 @@ class IncomeAnalysis:
     def threshold(self) -> float:
         def build():
             acc = max(100, int(10 / self.settings.median_error))
-            return approx_quantiles(self.train(), TARGET, [0.5], ["threshold"], accuracy=acc)
+            return approx_quantiles(self.train(), self.roles.target, [0.5], ["threshold"], accuracy=acc)
 
         value = self._step("threshold", build).first()["threshold"]
         if value is None:
@@ -202,8 +208,8 @@ class IncomeAnalysis:
     def classification_predictions(self) -> DataFrame:
         def build():
             t = self.threshold()
-            scored = M.svm_margin(M.score(threshold_label(self.test(), TARGET, t), self.model("SVM")))
-            return scored.select(*ROW_ID, TARGET, "label_bin", "margin",
+            scored = M.svm_margin(M.score(threshold_label(self.test(), self.roles.target, t), self.model("SVM")))
+            return scored.select(*self.roles.kept, self.roles.target, "label_bin", "margin",
                                  F.col("prediction").cast("double"))
 
         return self._step("classification_predictions", build)
@@ -220,7 +226,7 @@ class IncomeAnalysis:
     def predicted_vs_actual(self) -> DataFrame:
         def build():
             s = self.settings
-            pairs = self.predictions("RF").select(F.col(TARGET).alias("actual"), "prediction")
+            pairs = self.predictions("RF").select(F.col(self.roles.target).alias("actual"), "prediction")
             sample = bernoulli_sample(pairs, s.sample_fraction, s.seed)
             top = sample.agg(F.max("actual").alias("axis_max"))
             return attach_single(sample, top)
@@ -274,3 +280,25 @@ def forest_predicted_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
 def income_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole survey job; returns its 15 reported figures."""
     return IncomeAnalysis(spark, data_dir).summary()
+
+
+def typed_csv_rows(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Rows of the CSV files under ``path`` with the types of their values, and the table of types; both written once."""
+    base, found = workspace.job_dir(spark, "typed_csv", path), []
+
+    def inferred(part: int) -> DataFrame:
+        if not found:
+            found.extend(read_inferred_csv(spark, path))
+        return found[part]
+
+    return workspace.step(spark, f"{base}/rows", lambda: inferred(0)), workspace.step(spark, f"{base}/types", lambda: inferred(1).coalesce(1))
+
+
+def read_typed_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Rows of the CSV files under ``path`` with the types of their values."""
+    return typed_csv_rows(spark, path)[0]
+
+
+def analyse_income(spark: SparkSession, source: str | DataFrame, roles: Roles) -> DataFrame:
+    """The whole survey job on CSV files without a declared schema, or on a table, with the columns named by ``roles``."""
+    return IncomeAnalysis(spark, source, read=read_typed_csv, roles=roles).summary()

@@ -1,24 +1,33 @@
 """Population estimates per state: person-weighted medians, inequality and household incomes.
 
-Weights are added up per distinct income first, so the sorted part of each job
-holds incomes, not persons, and a large state stays small.
+Weights are added up per distinct income, or per group of households, first, so
+what is sorted or compared is small however many persons a state has.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from censuskit.functions.columns import key_bucket
 from censuskit.operators.stats import lower_quantile
 from censuskit.plans.cleaning import clean_rows
 from censuskit.schema import PERSON_KEY, TARGET
 from censuskit.sources.tables import read_persons
 
 
+GROUPS = 80  # of households; one at a time is left out to measure the sampling error
+MARGIN = 1.645  # standard errors on either side of an estimate: 90% confidence
+
+
+def _weight() -> Column:
+    """Persons that a row stands for; a missing or negative weight counts as none."""
+    return F.greatest(F.coalesce("pwgtp", F.lit(0)), F.lit(0)).cast("bigint")
+
+
 def _weighted_incomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per state and distinct income: rows, weight, the state's weight and that of all incomes up to this one."""
-    weight = F.greatest(F.coalesce("pwgtp", F.lit(0)), F.lit(0)).cast("bigint")
-    cells = clean_rows(spark, data_dir).groupBy("st", F.col(TARGET).alias("x")).agg(F.count(F.lit(1)).alias("rows"), F.sum(weight).alias("w"))
+    cells = clean_rows(spark, data_dir).groupBy("st", F.col(TARGET).alias("x")).agg(F.count(F.lit(1)).alias("rows"), F.sum(_weight()).alias("w"))
     state = Window.partitionBy("st")
     upto = state.orderBy("x").rowsBetween(Window.unboundedPreceding, 0)
     return cells.withColumns({"total": F.sum("w").over(state), "upto": F.sum("w").over(upto)})
@@ -59,3 +68,22 @@ def median_household_income_by_state(spark: SparkSession, data_dir: str) -> Data
     means = households.groupBy(F.col("st").alias("_st")).agg(F.count(F.lit(1)).alias("households"), F.avg("members").alias("avg_members"), F.avg("income").alias("avg_income"))
     medians = lower_quantile(households, "income", group_cols=["st"], out="median_income")
     return medians.join(means, F.col("st").eqNullSafe(F.col("_st"))).select("st", "households", "avg_members", "avg_income", "median_income")
+
+
+def income_margin_of_error_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state the person-weighted mean income with its standard error and margin.
+
+    The error comes from the means that result when one group of households at a
+    time is left out; one scan adds up the groups.  It is null where a group holds all weight.
+    """
+    groups = clean_rows(spark, data_dir).groupBy("st", key_bucket("group:", ["serialno"], GROUPS).alias("g")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(_weight()).alias("w"), F.sum(_weight() * F.col(TARGET)).alias("t")
+    )
+    state = Window.partitionBy("st")  # at most GROUPS rows each
+    mean = F.try_divide(F.sum("t").over(state), F.sum("w").over(state))
+    rest = F.try_divide(F.sum("t").over(state) - F.col("t"), F.sum("w").over(state) - F.col("w"))
+    sums = groups.withColumns({"mean": mean, "gap": rest - mean}).groupBy("st").agg(
+        F.sum("n").alias("n"), F.first("mean").alias("avg_income"), F.sum(F.col("gap") ** 2).alias("_squares"), F.bool_and(F.col("gap").isNotNull()).alias("_known")
+    )
+    error = F.when(F.col("_known"), F.sqrt(F.col("_squares") * (GROUPS - 1) / GROUPS))
+    return sums.select("st", "n", "avg_income", error.alias("std_error"), (error * MARGIN).alias("margin"))

@@ -26,7 +26,7 @@ from censuskit.operators.features import (
 )
 from censuskit.operators.layout import spread
 from censuskit.operators.prepare import cast_double, clean_persons
-from censuskit.schema import ANALYSIS_COLUMNS, CATEGORICAL_COLUMNS, FEATURE_SLOTS, ROW_ID
+from censuskit.schema import ANALYSIS_COLUMNS, ROW_ID, Roles
 from censuskit.sources.tables import read_persons
 
 
@@ -46,33 +46,38 @@ class Prepared:
         return self.index.max_categories
 
 
-def clean_typed_persons(persons: DataFrame) -> DataFrame:
-    """Clean rows with the row identity, the state and the five analysis values as doubles."""
-    return cast_double(clean_persons(persons)).select(*ROW_ID, "st", *ANALYSIS_COLUMNS)
+def clean_typed_persons(persons: DataFrame, roles: Roles = Roles()) -> DataFrame:
+    """Clean rows with their identity and the analysis values: categories of text as they are, all others as doubles."""
+    texts = {f.name.lower() for f in persons.schema.fields if f.dataType.typeName() == "string"}
+    numbers = [c for c in (*roles.numeric, roles.target) if c.lower() in texts]
+    clean = clean_persons(cast_double(persons, numbers) if numbers else persons, roles.columns, roles.target)
+    return cast_double(clean, [c for c in roles.columns if c in numbers or c.lower() not in texts]).select(*roles.kept, *roles.columns)
 
 
-def build_features(clean: DataFrame, index: CategoryIndex) -> DataFrame:
-    encoded = encode_categories(clean, index)
-    return assemble_features(encoded, FEATURE_SLOTS)
+def build_features(clean: DataFrame, index: CategoryIndex, roles: Roles = Roles()) -> DataFrame:
+    return assemble_features(encode_categories(clean, index, roles.categories), roles.slots)
 
 
-def prepare_features(spark: SparkSession, source: str,
-                     read: Callable[[SparkSession, str], DataFrame] = read_persons) -> Prepared:
-    """Build (or reuse) the feature table and dictionaries of the persons that ``read`` finds at ``source``."""
-    base = workspace.job_dir(spark, "features", source, read.__qualname__)
+def prepare_features(spark: SparkSession, source: str | DataFrame, read: Callable[[SparkSession, str], DataFrame] = read_persons,
+                     roles: Roles = Roles(), key: str | None = None) -> Prepared:
+    """Build (or reuse) the feature table and dictionaries of a table, or of the persons that ``read`` finds at ``source``.
+
+    Work is saved by the reader's name, or by ``key`` where a reader or table has none.
+    """
+    base = workspace.job_dir(spark, "features", source, workspace.source_key(source, read, key), roles)
 
     def clean() -> DataFrame:
-        return clean_typed_persons(read(spark, source))
+        return clean_typed_persons(source if isinstance(source, DataFrame) else read(spark, source), roles)
 
     dictionary = workspace.step(
-        spark, f"{base}/dictionary", lambda: category_dictionary(clean()).coalesce(1)
+        spark, f"{base}/dictionary", lambda: category_dictionary(clean(), roles.categories).coalesce(1)
     )
-    index = indexer_from_dictionary(dictionary)
+    index = indexer_from_dictionary(dictionary, roles.categories)
 
     def build_table() -> DataFrame:
         # The dictionary already counts the clean rows (once per column).
-        rows = dictionary.where(F.col("column") == CATEGORICAL_COLUMNS[0]).agg(F.sum("n")).first()[0]
-        return spread(build_features(clean(), index), rows=int(rows or 0))
+        rows = dictionary.where(F.col("column") == roles.categories[0]).agg(F.sum("n")).first()[0]
+        return spread(build_features(clean(), index, roles), rows=int(rows or 0))
 
     table = workspace.step(spark, f"{base}/table", build_table)
     return Prepared(table, index)

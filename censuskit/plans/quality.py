@@ -95,8 +95,11 @@ def merge_next_batches(spark: SparkSession, landed: DataFrame, curated_dir: str,
 
 def incremental_person_merge(spark: SparkSession, data_dir: str,
                              batches_per_run: int = 32) -> DataFrame:
-    """Merge landed batches run by run into the curated table, then return it."""
-    curated_dir = workspace.job_dir(spark, "curated_incremental", data_dir)
+    """Merge landed batches run by run into the curated table, then return it.
+
+    The table lasts: when more batches have landed, a later call merges only those.
+    """
+    curated_dir = workspace.lasting_dir(spark, "curated_incremental", data_dir)
     landed = read_persons(spark, data_dir)
     # The batch list is small (one row per batch) and is computed once per call.
     batches = batch_list(landed).cache()

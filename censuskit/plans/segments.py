@@ -2,29 +2,31 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from multiprocessing.pool import ThreadPool
+
+from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeansModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from censuskit import workspace
 from censuskit.operators.clustering import (
     centre_rows,
+    compare_clusterings,
     kmeans_assign,
     kmeans_fit,
     silhouette,
 )
 from censuskit.operators.stats import attach_single
 from censuskit.plans.features import prepare_features
-from censuskit.schema import FEATURE_SLOTS, ROW_ID, TARGET
+from censuskit.schema import FEATURE_SLOTS, ROW_ID, TARGET, Roles
 
 
-def cluster_profile(df: DataFrame, by: str = "cluster") -> DataFrame:
-    """Per group, sorted by group: rows and mean age, raw education code and income."""
+def cluster_profile(df: DataFrame, by: str = "cluster", means: Sequence[tuple[str, str]] = Roles().means) -> DataFrame:
+    """Per group, sorted by group: rows and means, by default of age, raw education code and income."""
     return df.groupBy(F.col(by).cast("int").alias("cluster")).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg("agep").alias("avg_age"),
-        F.avg("schl").alias("avg_schl"),
-        F.avg(TARGET).alias("avg_income"),
+        F.count(F.lit(1)).alias("n"), *[F.avg(column).alias(name) for name, column in means]
     ).orderBy("cluster")
 
 
@@ -65,3 +67,17 @@ def segment_persons(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace.step(spark, f"{base}/centres", lambda: kmeans_centers(spark, data_dir))
     score = silhouette(assigned, "features", "cluster", len(FEATURE_SLOTS))
     return attach_single(cluster_profile(assigned), score).orderBy("cluster")
+
+
+def choose_segment_count(spark: SparkSession, data_dir: str, counts: Sequence[int] = range(2, 11), parallel: int = 3) -> DataFrame:
+    """k-means segmentations with different numbers of groups, compared by silhouette and cost; ``best`` has the greatest silhouette.
+
+    ``parallel`` models are fitted at a time; all are then scored together.
+    """
+    prepared = prepare_features(spark, data_dir)
+    fit = inheritable_thread_target(spark)(lambda k: (k, fitted_kmeans(spark, data_dir, k)))
+    with ThreadPool(parallel) as pool:
+        models = dict(pool.map(fit, counts, chunksize=1))
+    scores = compare_clusterings(prepared.table, models, "features", len(FEATURE_SLOTS))
+    first = F.row_number().over(Window.orderBy(F.desc("silhouette"), "k")) == 1  # one row per number of groups
+    return workspace.step(spark, workspace.job_dir(spark, "segment_count", data_dir, *counts) + "/scores", lambda: scores.withColumn("best", first))

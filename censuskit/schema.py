@@ -1,5 +1,7 @@
 """Declared schemas and column names of the survey tables."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import types as T
 
 # The five analysis columns, in the order the survey job uses them.
@@ -13,6 +15,29 @@ PERSON_KEY = ["serialno", "sporder"]
 ROW_ID = ["serialno", "sporder", "batch_id"]
 TARGET = "pincp"
 
+
+@dataclass(frozen=True)
+class Roles:
+    """Which columns of a table play which part in the income analysis."""
+
+    numeric: tuple[str, ...] = ("agep",)
+    categories: tuple[str, ...] = tuple(CATEGORICAL_COLUMNS)
+    target: str = TARGET
+    # Columns carried along to identify a row.
+    kept: tuple[str, ...] = (*ROW_ID, "st")
+    # Means reported per segment: (name, column).
+    means: tuple[tuple[str, str], ...] = (("avg_age", "agep"), ("avg_schl", "schl"), ("avg_income", TARGET))
+
+    @property
+    def columns(self) -> list[str]:
+        return [*self.numeric, *self.categories, self.target]
+
+    @property
+    def slots(self) -> list[str]:
+        """The feature vector: numbers first, then the category indices."""
+        return [*self.numeric, *(f"{c}_idx" for c in self.categories)]
+
+
 PERSONS = T.StructType(
     [
         T.StructField("serialno", T.LongType()),

@@ -7,6 +7,9 @@ multi-line CSV with doubled inner quotes, so text fields may hold commas,
 quotes and line breaks; where no field holds a line break, ``multi_line=False``
 lets Spark read parts of a large file in parallel.  Files may order their columns
 differently: those with the same header line are read together.
+
+Without a declared schema the types come from the values: ``infer_types`` finds
+them in one pass over all files, and ``read_inferred_csv`` applies them.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ from __future__ import annotations
 from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,11 +48,55 @@ def files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
     return [[unquote(f) for f in r.files] for r in headers.groupBy("header").agg(F.collect_list("file_path").alias("files")).collect()]
 
 
+def _text_by_header(spark: SparkSession, path: str, multi_line: bool) -> list[DataFrame]:
+    """Rows of the files under ``path`` with every field as text, one table per header line."""
+    options = CSV_OPTIONS | {"multiLine": str(multi_line).lower()}
+    return [spark.read.options(**options).csv(files) for files in files_by_header(spark, path) or [[path]]]
+
+
 def read_person_csv(spark: SparkSession, path: str, schema: T.StructType = PERSONS, multi_line: bool = True) -> DataFrame:
     """Typed rows of the CSV files under ``path``; every field is read as text first."""
-    options = CSV_OPTIONS | {"multiLine": str(multi_line).lower()}
-    groups = files_by_header(spark, path) or [[path]]
-    return reduce(DataFrame.unionByName, [_typed(spark.read.options(**options).csv(files), schema) for files in groups])
+    return reduce(DataFrame.unionByName, [_typed(raw, schema) for raw in _text_by_header(spark, path, multi_line)])
+
+
+# Types a value can fit, narrowest first; each is a bit of the value's mask.
+INFERRED_TYPES = {"int": T.IntegerType(), "bigint": T.LongType(), "double": T.DoubleType(), "timestamp": T.TimestampType()}
+_WHOLE = r"^[+-]?[0-9]+$"
+_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$|^[+-]?Infinity$|^NaN$"
+_ISO_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}:?[0-9]{2})?$"
+
+
+def _fitting_types(text: Column) -> Column:
+    """Bit mask of the types that hold the value of a field."""
+    whole = F.when(text.try_cast("int").isNotNull(), 0b111).when(text.try_cast("bigint").isNotNull(), 0b110).otherwise(0b100)
+    time = text.rlike(_ISO_TIME) & text.try_cast("timestamp").isNotNull()
+    return F.when(text.isNull(), None).when(text.rlike(_WHOLE), whole).when(text.rlike(_NUMBER), 0b100).when(time, 0b1000).otherwise(0)
+
+
+def infer_types(text: DataFrame) -> DataFrame:
+    """(column, type, filled) of a table of text fields, from one mergeable aggregate.
+
+    ``type`` is the first of int, bigint, double, timestamp that fits every value,
+    else string; ``filled`` counts the values.  A column without values is a string.
+    """
+    columns = [F.col(f"`{c}`") for c in text.columns]
+    wide = text.agg(*[F.struct(F.bit_and(_fitting_types(c)).alias("mask"), F.count(c).alias("filled")).alias(f"_{i}") for i, c in enumerate(columns)])
+    rows = F.array(*[F.struct(F.lit(name).alias("column"), f"_{i}.mask", f"_{i}.filled") for i, name in enumerate(text.columns)])
+    found = F.lit("string")
+    for bit, name in reversed(list(enumerate(INFERRED_TYPES))):
+        found = F.when(F.col("mask").bitwiseAND(1 << bit) > 0, name).otherwise(found)
+    return wide.select(F.inline(rows)).select("column", found.alias("type"), "filled")
+
+
+def read_inferred_csv(spark: SparkSession, path: str, multi_line: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Rows of the CSV files under ``path`` with the types of their values, and the table of types.
+
+    Files may lack columns that others have; a path that does not exist fails.
+    """
+    text = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), _text_by_header(spark, path, multi_line))
+    types = infer_types(text).collect()  # one row per column of the header
+    fields = T.StructType([T.StructField(r["column"], INFERRED_TYPES.get(r["type"], T.StringType())) for r in types])
+    return _typed(text, fields), spark.createDataFrame(types, "column string, type string, filled bigint")
 
 
 def _typed(raw: DataFrame, schema: T.StructType) -> DataFrame:

@@ -63,17 +63,37 @@ def input_state(spark: SparkSession, path: str) -> tuple[int, int]:
     return tuple(files.agg(F.count("*"), F.coalesce(F.bit_xor(mark), F.lit(0))).first())
 
 
-def job_dir(spark: SparkSession, job: str, source: str, *settings: object) -> str:
+def source_key(source: str | DataFrame, read: Callable | None = None, key: str | None = None) -> str:
+    """Name under which the work on ``source``, read by ``read``, is saved and found again.
+
+    A table, or a reader without a name of its own such as a lambda, shares no saved
+    work unless the caller names it with ``key``.
+    """
+    name = f"{getattr(read, '__module__', '')}.{getattr(read, '__qualname__', '<>')}"
+    return key or (uuid.uuid4().hex if isinstance(source, DataFrame) or "<" in name else name)
+
+
+def job_dir(spark: SparkSession, job: str, source: str | DataFrame, *settings: object) -> str:
     """Folder of one job over one input, e.g. ``<root>/features/<hash of source>``.
 
+    A table as source is known by the settings alone (see ``source_key``).
+
     The hash covers the state of the input files, so changed data is computed
     anew, and the library version, so tables written by another version of the
     jobs are never mistaken for finished steps.
     """
+    if isinstance(source, DataFrame):
+        return f"{work_root(spark)}/{job}/{fingerprint(__version__, *settings)}"
     path = os.path.abspath(source) if os.path.exists(source) else source
     return f"{work_root(spark)}/{job}/{fingerprint(__version__, path, *input_state(spark, path), *settings)}"
 
 
+def lasting_dir(spark: SparkSession, job: str, source: str) -> str:
+    """Folder of a table that grows with its input: the same whatever has landed at ``source`` since."""
+    path = os.path.abspath(source) if os.path.exists(source) else source
+    return f"{work_root(spark)}/{job}/{fingerprint(__version__, path)}"
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

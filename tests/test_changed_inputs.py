@@ -6,6 +6,9 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from censuskit import workspace
+from censuskit.operators.curated import CuratedTable
+from censuskit.operators.quality import latest_per_person
 from censuskit.plans import features, quality, uploads
 from censuskit.schema import PERSON_COLUMNS
 from censuskit.sources.person_csv import read_person_csv
@@ -16,18 +19,35 @@ from censuskit.streaming import jobs
 def test_jobs_see_replaced_tables(spark, fresh_workdir, small_dir):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     for name in ("persons", "upload_lines", "code_labels"):
-        shutil.copy(f"{small_dir}/{name}.parquet", f"{folder}/{name}.parquet")
+        shutil.copyfile(f"{small_dir}/{name}.parquet", f"{folder}/{name}.parquet")
     run = [features.prepare_person_features, quality.upsert_latest_persons, uploads.parse_upload_lines]
     before = [job(spark, folder).count() for job in run]
     for name in ("persons", "upload_lines"):
         half = f"{folder}/half-{name}"
         spark.read.parquet(f"{small_dir}/{name}.parquet").filter(F.col("serialno" if name == "persons" else "upload_id") % 2 == 0).coalesce(1).write.parquet(half)
         part = next(f for f in os.listdir(half) if f.endswith(".parquet"))
-        shutil.copy(f"{half}/{part}", f"{folder}/{name}.parquet")
+        shutil.copyfile(f"{half}/{part}", f"{folder}/{name}.parquet")
     after = [job(spark, folder).count() for job in run]
     assert all(0 < b < a for a, b in zip(before, after))
 
 
+def test_new_batches_are_merged_into_the_lasting_table(spark, fresh_workdir, small_dir):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    persons = spark.read.parquet(f"{small_dir}/persons.parquet")
+    early = persons.filter("batch_id % 2 = 0")
+    early.write.parquet(f"{folder}/persons.parquet")
+    quality.incremental_person_merge(spark, folder).count()
+    table = CuratedTable(spark, workspace.lasting_dir(spark, "curated_incremental", folder))
+    first = table.change_runs()
+    persons.filter("batch_id % 2 = 1").write.mode("append").parquet(f"{folder}/persons.parquet")
+    merged = quality.incremental_person_merge(spark, folder)
+    assert merged.exceptAll(latest_per_person(persons)).count() == 0 and merged.count() == persons.select("serialno", "sporder").distinct().count()
+    runs = table.change_runs()
+    assert first.items() <= runs.items()
+    later = spark.read.parquet(*[p for r, p in runs.items() if r not in first])
+    assert later.filter("batch_id % 2 = 0").count() == 0  # the early batches were not merged again
+
+
 def test_streams_continue_with_a_new_checkpoint(spark, small_dir):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     persons = spark.read.parquet(f"{small_dir}/persons.parquet")
