@@ -35,11 +35,11 @@ def find_duplicates(df: DataFrame, id_column: str = "doc_id", text: str = "text"
     rows = written(hashes, "text-hashes").withColumn("_key", F.xxhash64("_sha"))
     rows = rows.withColumn("_maybe", repeated_keys(rows, "_key")("_key"))
 
-    rank = F.struct("_chars", F.col("_id").isNotNull().alias("known"), (-F.col("_id")).alias("id"), (-F.col("_row")).alias("row"))
+    rank = F.struct((-F.col("_chars")).alias("chars"), F.col("_id").isNull().alias("unknown"), F.col("_id").alias("id"), F.col("_row").alias("row"))
     maybe = rows.filter("_maybe")
-    best = maybe.groupBy("_sha").agg(F.max(rank).alias("_best"), F.count("*").alias("group_size"))
+    best = maybe.groupBy("_sha").agg(F.min(rank).alias("_best"), F.count("*").alias("group_size"))
     compared = maybe.join(best, "_sha").select(
-        "_id", (-F.col("_best.id")).alias("keep_id"), "group_size", (F.col("_row") == -F.col("_best.row")).alias("kept"), "_sha"
+        "_id", F.col("_best.id").alias("keep_id"), "group_size", (F.col("_row") == F.col("_best.row")).alias("kept"), "_sha"
     )
     alone = rows.filter("not _maybe").select("_id", F.col("_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"), "_sha")
     return alone.unionByName(compared).select(
@@ -49,9 +49,10 @@ def find_duplicates(df: DataFrame, id_column: str = "doc_id", text: str = "text"
 
 def drop_duplicates(df: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``df`` that stay, with all their columns and whole texts."""
-    hashed = df.withColumn("_key", F.xxhash64(F.sha2(bare_text(text), 256)))
+    hashed = df.select(F.struct(*df.columns).alias("_row"), F.sha2(bare_text(text), 256).alias("_sha")).withColumn("_key", F.xxhash64("_sha"))
     keys = written(hashed.select("_key"), "text-keys")
     hashed = hashed.withColumn("_maybe", repeated_keys(keys, "_key")("_key"))
-    rank = F.struct(F.length(F.coalesce(F.col(text), F.lit(""))), F.col(id_column).isNotNull(), -F.col(id_column))
-    best = hashed.filter("_maybe").groupBy(F.sha2(bare_text(text), 256)).agg(F.max_by(F.struct(*df.columns), rank).alias("_row"))
-    return hashed.filter("not _maybe").select(*df.columns).unionByName(best.select("_row.*"))
+    original, row_id = F.col(f"_row.`{text}`"), F.col(f"_row.`{id_column}`")
+    rank = F.struct(-F.length(F.coalesce(original, F.lit(""))), row_id.isNull(), row_id)
+    best = hashed.filter("_maybe").groupBy("_sha").agg(F.min_by("_row", rank).alias("_row"))
+    return hashed.filter("not _maybe").select("_row.*").unionByName(best.select("_row.*"))

@@ -79,9 +79,9 @@ def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the passages of 400 bytes or more that occur elsewhere."""
+    """Every document without the passages of 400 bytes or more that occur elsewhere; in ``text``, a character cut in half shows as a replacement mark."""
     cut = repeated_passages.remove_repeats(table(spark, data_dir, "documents"), keep=["doc_id"])
-    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"), F.make_valid_utf8(F.col("kept_bytes").cast("string")).alias("text"))
 
 
 def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -277,7 +277,8 @@ def remove_repeats(df: DataFrame, id_column: str = "doc_id", text: str = "text",
 
 def without_repeats(df: DataFrame, id_column: str = "doc_id", text: str = "text", length: int = LENGTH, words: int | None = None) -> DataFrame:
     """The rows of ``df`` with repeated passages cut from their texts; a character cut in half goes too."""
-    cut_rows = remove_repeats(df, id_column, text, length=length, words=words)
+    packed = df.select(id_column, text, F.struct(*df.columns).alias("_columns"))
+    cut_rows = remove_repeats(packed, id_column, text, ["_columns"], length, words)
     whole = F.replace(F.make_valid_utf8(F.col("kept_bytes").cast("string")), F.lit("\ufffd"), F.lit(""))
-    changed = F.when(F.col("n_removed") > 0, whole).otherwise(F.col(text))
-    return cut_rows.withColumn(text, changed).select(*df.columns)
+    changed = F.when(F.col("n_removed") > 0, whole).otherwise(F.col(f"_columns.`{text}`"))
+    return cut_rows.select(*[changed.alias(c) if c == text else F.col(f"_columns.`{c}`") for c in df.columns])

@@ -1,3 +1,4 @@
+import hashlib
 import random
 import re
 from collections import Counter
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from censuskit.llm import exact_duplicates, near_duplicates, repeated_passages
+from censuskit.llm import exact_duplicates, near_duplicates, queries, repeated_passages
 from censuskit.llm.components import connected_components
 
 WORDS = [f"w{i}" for i in range(3000)]
@@ -134,3 +135,37 @@ def test_repeated_passages_of_other_lengths(documents, length):
     texts = [f"{made_up_text(i, 20)} {passage[i * 9 : i * 9 + length + i - 2]} {made_up_text(90 + i, 20)}" for i in range(8)] + [passage, "ab" * 200]
     found = repeated_passages.remove_repeats(documents(enumerate(texts)), length=length).collect()
     assert {r.doc_id: bytes(r.kept_bytes) for r in found} == dict(enumerate(cut_by_brute_force(texts, length)))
+
+
+def test_exact_duplicates_with_text_ids(spark):
+    rows = spark.createDataFrame([("b", "x y", 1), ("a", "xy ", 2), (None, "xy ", 3), ("c", "z", 4)], "doc_id string, text string, _key int")
+    assert {(r.doc_id, r.keep_id, r.kept) for r in exact_duplicates.find_duplicates(rows).collect()} == {("b", "a", False), ("a", "a", True), (None, "a", False), ("c", "c", True)}
+    assert sorted(map(tuple, exact_duplicates.drop_duplicates(rows).collect())) == [("a", "xy ", 2), ("c", "z", 4)]
+
+
+def test_exact_duplicates_equal_brute_force(spark, data_dir):
+    groups = {}
+    for r in spark.read.parquet(f"{data_dir}/documents.parquet").collect():
+        bare = re.sub(r"[\x20\x09-\x0D]", "", r.text or "")
+        groups.setdefault(bare, []).append((-len(r.text or ""), r.doc_id))
+    want = {i: (min(g)[1], len(g), min(g)[1] == i, hashlib.sha256(bare.encode()).hexdigest()) for bare, g in groups.items() for _, i in g}
+    assert {r.doc_id: tuple(r)[1:] for r in queries.find_exact_duplicates(spark, data_dir).collect()} == want
+
+
+def test_remaining_documents_equal_brute_force(spark, data_dir):
+    rows = spark.read.parquet(f"{data_dir}/documents.parquet").orderBy("doc_id").collect()
+    want = dict(zip([r.doc_id for r in rows], cut_by_brute_force([r.text for r in rows])))
+    for r in queries.remove_repeated_passages(spark, data_dir).collect():
+        assert r.kept_sha256 == hashlib.sha256(want[r.doc_id]).hexdigest() and r.text == want[r.doc_id].decode(errors="replace")
+
+
+def test_the_whole_pipeline(spark, documents, tmp_path):
+    unique, copied, shared = (made_up_text(i, 300) for i in (61, 62, 63))
+    texts = {1: unique, 2: copied, 3: copied.replace(" ", "  "), 4: edited(copied, 5, 2), 5: f"{made_up_text(64, 100)} {shared}", 6: f"{made_up_text(65, 100)} {shared}", 7: None, 8: "12 !"}
+    rows = documents(texts.items()).withColumns({c: F.lit(7) for c in ("score", "n_bytes", "_row", "n_chars")}).withColumn("lang", F.lit("en"))
+    rows.write.parquet(f"{tmp_path}/documents.parquet")
+    pieces = corpus_pipeline.run(spark, str(tmp_path)).groupBy("doc_id").agg(F.sum("length").alias("tokens"), F.max("doc_tokens").alias("whole")).collect()
+    assert {r.doc_id for r in pieces} in ({1, 3, 5, 6}, {1, 2, 5, 6})  # one of the copies 2 to 4 stays
+    assert all(r.tokens == r.whole for r in pieces)
+    tokens = {r.doc_id: r.tokens for r in pieces}
+    assert tokens[5] < tokens[1] / 2 and tokens[6] < tokens[1] / 2  # their shared passage is cut

@@ -1,3 +1,4 @@
+import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -18,6 +19,14 @@ def test_languages_of_odd_texts(documents):
     assert {r.lang_pred for r in language_codes.predict(rows, nothing).collect()} == {"und"}
 
 
+def test_sums_of_long_texts_do_not_depend_on_the_slices(monkeypatch):
+    weights, code = np.random.default_rng(1).random((50, 3)), np.random.default_rng(2).integers(0, 50, 1000)
+    at = np.array([0, 0, 3, 900, 900, 1000, 1000])
+    monkeypatch.setattr(language_codes, "SLICE", 7)
+    want = [weights[code[a:b]].sum(axis=0) for a, b in zip(at[:-1], at[1:])]
+    assert np.allclose(language_codes._summed(weights, code, at), want)
+
+
 def test_documents_stay_when_no_language_is_known(spark, documents):
     rows = documents([(1, "the cat"), (2, None), (3, ""), (4, "12 !"), (5, "é"), (6, "der Hund")])
     unlabelled = rows.withColumn("lang", F.lit(None).cast("string"))
