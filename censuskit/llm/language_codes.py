@@ -14,19 +14,20 @@ text is ``und``.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from censuskit.llm.shared import row_chunks, utf8
 
 GRAMS = 1 << 14
+SLICE = 1 << 16  # n-grams weighed at a time
 UNKNOWN = "und"
 LOWER = np.arange(256, dtype=np.uint32)
 LOWER[65:91] += 32
@@ -108,6 +109,36 @@ def decode(model: LanguageCodes, margins: np.ndarray, evidence: np.ndarray) -> t
     return loss.argmin(axis=1), odds / odds.sum(axis=1, keepdims=True)
 
 
+def _summed(weights: np.ndarray, code: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Sum of the n-grams' weights of every row, a slice of the text at a time."""
+    margins = np.zeros((len(at) - 1, weights.shape[1]))
+    for i in range(0, len(code), SLICE):
+        part = code[i : i + SLICE]
+        rows = np.arange(np.searchsorted(at, i, "right") - 1, np.searchsorted(at, i + len(part)))
+        first = np.maximum(at[rows], i)
+        held = at[rows + 1] > first  # rows without a byte have no n-grams
+        margins[rows[held]] += np.add.reduceat(weights[part], first[held] - i, axis=0)
+    return margins
+
+
+def identify(model: LanguageCodes, texts: pa.Array, closest: float = 0.1) -> list[pa.Array]:
+    """Language, score and whether the answer is ambiguous, for every text."""
+    names = np.array([*model.languages, UNKNOWN], object)
+    data, offsets = utf8(texts)
+    letters = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False)
+    best, score, close = np.full(len(texts), len(names) - 1), np.zeros(len(texts)), np.zeros(len(texts), bool)
+    for a, b in row_chunks(offsets):
+        full = np.flatnonzero(letters[a:b])
+        if len(full) and len(model.languages):
+            at = offsets[a : b + 1] - offsets[a]
+            margins = _summed(model.weights, grams(data[offsets[a] : offsets[b]]), at)
+            found, odds = decode(model, margins[full], np.diff(at)[full].astype(float))
+            best[a + full], score[a + full] = found, odds.max(axis=1)
+            second = np.sort(odds, axis=1)[:, -2] if odds.shape[1] > 1 else 0
+            close[a + full] = odds.max(axis=1) - second < closest
+    return [pa.array(names[best], pa.string()), pa.array(score), pa.array(close)]
+
+
 def predict(df: DataFrame, model: LanguageCodes, text: str = "text", keep: list[str] | None = None, closest: float = 0.1) -> DataFrame:
     """Columns ``keep`` (default: all) with ``lang_pred``, ``score`` and ``ambiguous``.
 
@@ -119,24 +150,19 @@ def predict(df: DataFrame, model: LanguageCodes, text: str = "text", keep: list[
     added = "lang_pred string, score double, ambiguous boolean"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        names = np.array([*model.languages, UNKNOWN], object)
         for batch in batches:
-            data, offsets = utf8(batch.column(0))
-            letters = pc.fill_null(pc.match_substring_regex(batch.column(0), r"\p{L}"), False).to_numpy(zero_copy_only=False)
-            for a, b in row_chunks(offsets):
-                at, part = offsets[a : b + 1] - offsets[a], data[offsets[a] : offsets[b]]
-                best, score, close = np.full(b - a, len(names) - 1), np.zeros(b - a), np.zeros(b - a, bool)
-                full = np.flatnonzero(letters[a:b])
-                if len(full) and len(model.languages):
-                    margins = np.add.reduceat(model.weights[grams(part)], at[full], axis=0) if len(full) == b - a else np.stack(
-                        [model.weights[grams(part[at[i] : at[i + 1]])].sum(axis=0) for i in full])
-                    found, odds = decode(model, margins.astype(float), np.diff(at)[full].astype(float))
-                    best[full], score[full] = found, odds.max(axis=1)
-                    second = np.sort(odds, axis=1)[:, -2] if odds.shape[1] > 1 else 0
-                    close[full] = odds.max(axis=1) - second < closest
-                made = [pa.array(names[best], pa.string()), pa.array(score), pa.array(close)]
-                yield pa.RecordBatch.from_arrays([*batch.slice(a, b - a).columns[1:], *made], [*kept, "lang_pred", "score", "ambiguous"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[1:], *identify(shared.value, batch.column(0), closest)], [*kept, "lang_pred", "score", "ambiguous"])
 
     fields = [*plain.drop("_text").schema.fields, *df.sparkSession.createDataFrame([], added).schema.fields]
     return plain.mapInArrow(run, type(plain.schema)(fields))
+
+
+def language_of(spark: SparkSession, model: LanguageCodes) -> Callable[[str], Column]:
+    """Column function: the language of a text column.  Only the languages come back from Python, not the texts."""
+    shared = spark.sparkContext.broadcast(model)
+
+    @F.arrow_udf("string")
+    def language(texts: pa.Array) -> pa.Array:
+        return identify(shared.value, texts)[0]
+
+    return language

@@ -36,13 +36,16 @@ def _merged(pdf: pd.DataFrame) -> pd.DataFrame:
 
 def _filter(df: DataFrame, key: str, which: str) -> Callable[[str], Column]:
     def note(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hits = np.zeros(SLOTS, np.uint8)
+        once, again = np.zeros((2, SLOTS // 8), np.uint8)
         for batch in batches:
             slot, count = np.unique(_slots(batch.column(0).drop_null().to_numpy()), return_counts=True)
-            hits[slot] = np.minimum(hits[slot] + count, 2)
-        for block in np.flatnonzero(hits.reshape(-1, BLOCK).any(axis=1)).tolist():
-            part = hits[block * BLOCK : (block + 1) * BLOCK]
-            row = [[block], [np.packbits(part > 0).tobytes()], [np.packbits(part > 1).tobytes()]]
+            place, bit = slot >> 3, (128 >> (slot & 7)).astype(np.uint8)
+            repeated = (count > 1) | (once[place] & bit > 0)
+            np.bitwise_or.at(again, place[repeated], bit[repeated])
+            np.bitwise_or.at(once, place, bit)
+        for block in np.flatnonzero(once.reshape(-1, BLOCK // 8).any(axis=1)).tolist():
+            part = slice(block * BLOCK // 8, (block + 1) * BLOCK // 8)
+            row = [[block], [once[part].tobytes()], [again[part].tobytes()]]
             yield pa.RecordBatch.from_arrays([pa.array(row[0], pa.int32()), *map(pa.array, row[1:])], ["block", "once", "again"])
 
     schema = "block int, once binary, again binary"
