@@ -7,17 +7,18 @@ import numpy as np
 BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
 INVERSE = pow(BASE, -1, 1 << 64)
 BYTES = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+KEPT = 1 << 20
 _powers: dict[int, np.ndarray] = {}
 
 
 def _power(base: int, n: int) -> np.ndarray:
     held = _powers.get(base)
     if held is None or len(held) < n:
-        steps = np.full(max(n, 1 << 20), base, np.uint64)
+        steps = np.full(max(n, KEPT), base, np.uint64)
         steps[0] = 1
-        held = _powers[base] = np.cumprod(steps, dtype=np.uint64)
-        if n > 1 << 23:  # one very long text: do not keep its table
-            del _powers[base]
+        held = np.cumprod(steps, dtype=np.uint64)
+        if n <= KEPT:  # the table of a longer text is not kept
+            _powers[base] = held
     return held[:n]
 
 
