@@ -50,7 +50,9 @@ def clean_typed_persons(persons: DataFrame, roles: Roles = Roles()) -> DataFrame
     """Clean rows with their identity and the analysis values: categories of text as they are, all others as doubles."""
     texts = {f.name.lower() for f in persons.schema.fields if f.dataType.typeName() == "string"}
     numbers = [c for c in (*roles.numeric, roles.target) if c.lower() in texts]
-    clean = clean_persons(cast_double(persons, numbers) if numbers else persons, roles.columns, roles.target)
+    wanted = {c.lower(): c for c in roles.columns}
+    in_table_order = [wanted[c.lower()] for c in persons.columns if c.lower() in wanted]
+    clean = clean_persons(cast_double(persons, numbers) if numbers else persons, in_table_order, roles.target)
     return cast_double(clean, [c for c in roles.columns if c in numbers or c.lower() not in texts]).select(*roles.kept, *roles.columns)
 
 
