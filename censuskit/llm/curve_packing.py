@@ -27,7 +27,7 @@ from tokenizers import Tokenizer
 
 from censuskit.llm.forced_boundaries import byte_alphabet
 from censuskit.llm.fragments import FragmentCache, borders, cut_around
-from censuskit.llm.shared import row_chunks, utf8, written
+from censuskit.llm.shared import releasing, row_chunks, utf8, written
 
 DIMENSIONS, BITS, TERMS = 3, 10, 2048
 LETTERS = np.isin(np.arange(256), np.frombuffer(b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ", np.uint8))
@@ -121,6 +121,7 @@ def tokenize(df: DataFrame, tokenizer_json: str, end_id: int, text: str = "text"
     plain = df.select(df[text].alias("_text"), *(df[c] for c in kept))
     schema = "_key long, _tokens int, _ids binary"
 
+    @releasing
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(spec.value)
         end = np.array([end_id], encoder.cache.dtype)
@@ -162,6 +163,7 @@ def pack(df: DataFrame, tokenizer_json: str, end_id: int, length: int = 4096, te
     names = [id_column, "start", "length", "doc_tokens", "sequence_id", "offset", "token_ids"]
     kind = joined.schema[id_column].dataType.simpleString()
 
+    @releasing
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for at in range(0, whole.num_rows, 512):

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from censuskit.llm.fragments import FragmentCache, borders, cut_around
-from censuskit.llm.shared import row_chunks, utf8
+from censuskit.llm.shared import releasing, row_chunks, utf8
 
 #: Splits text into words before merging: the pattern of byte-level BPE vocabularies.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -119,6 +119,7 @@ def encode(df: DataFrame, tokenizer_json: str, text: str = "text", ids: str = "i
     spec = df.sparkSession.sparkContext.broadcast(tokenizer_json)
     schema = T.StructType([*(df.schema[c] for c in kept), T.StructField(ids, T.ArrayType(T.IntegerType(), False))])
 
+    @releasing
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(spec.value)
         for batch in batches:
@@ -141,6 +142,7 @@ def decode(df: DataFrame, tokenizer_json: str, ids: str = "ids", text: str = "de
     schema = T.StructType([*(df.schema[c] for c in kept), T.StructField(text, T.StringType())])
     place = kept.index(ids)
 
+    @releasing
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = _tokens(spec.value)
         for batch in batches:

@@ -7,7 +7,7 @@ import numpy as np
 BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
 INVERSE = pow(BASE, -1, 1 << 64)
 BYTES = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-KEPT = 1 << 20
+KEPT = 1 << 19
 _powers: dict[int, np.ndarray] = {}
 
 

@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from censuskit.llm.shared import row_chunks, utf8
+from censuskit.llm.shared import releasing, row_chunks, utf8
 
 GRAMS = 1 << 14
 SLICE = 1 << 16  # n-grams weighed at a time
@@ -63,6 +63,7 @@ def codewords(languages: int, seed: int = 5) -> np.ndarray:
 def fit(df: DataFrame, text: str = "text", language: str = "lang") -> LanguageCodes:
     """Learn from all rows of ``df`` that have a language: one pass that counts n-grams per language."""
 
+    @releasing
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[str, np.ndarray] = {}
         for batch in batches:
@@ -149,6 +150,7 @@ def predict(df: DataFrame, model: LanguageCodes, text: str = "text", keep: list[
     plain = df.select(df[text].alias("_text"), *(df[c] for c in kept))
     added = "lang_pred string, score double, ambiguous boolean"
 
+    @releasing
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.RecordBatch.from_arrays([*batch.columns[1:], *identify(shared.value, batch.column(0), closest)], [*kept, "lang_pred", "score", "ambiguous"])

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from censuskit.llm.components import connected_components
 from censuskit.llm.hashing import BYTES, SubstringHash, mixed
 from censuskit.llm.repeat_filter import held_keys, repeated_keys
-from censuskit.llm.shared import row_chunks, row_key, utf8, word_spans, written
+from censuskit.llm.shared import releasing, row_chunks, row_key, utf8, word_spans, written
 
 WORDS = 5
 COORDINATES, ROWS, MATCHES = 48, 4, 2
@@ -80,6 +80,7 @@ def sketch(df: DataFrame, id_column: str, text: str) -> DataFrame:
     """Per row: id, row key, number of shingles, key of the set (null without words) and signature."""
     names = ["_id", "_key", "n_shingles", "_set", "_signature"]
 
+    @releasing
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = utf8(batch.column(0))
@@ -141,6 +142,7 @@ def _shingled(df: DataFrame, text: str) -> DataFrame:
     kept = [c for c in df.columns if c != text]
     plain = df.select(text, *kept)
 
+    @releasing
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = utf8(batch.column(0))

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from censuskit.llm.hashing import SubstringHash
-from censuskit.llm.shared import row_chunks, utf8, word_spans
+from censuskit.llm.shared import releasing, row_chunks, utf8, word_spans
 
 STATISTICS = [
     "bytes", "words", "word_length", "word_spread", "variety", "commonest", "repeated", "upper", "digits", "stops", "signs", "lines", "short_words", "accents",
@@ -66,6 +66,7 @@ def describe(df: DataFrame, text: str = "text", keep: list[str] | None = None) -
     kept = [c for c in (df.columns if keep is None else keep) if c != "statistics"]
     plain = df.select(df[text].alias("_text"), *(df[c] for c in kept))
 
+    @releasing
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = utf8(batch.column(0))
@@ -140,6 +141,7 @@ def score(df: DataFrame, model: Discriminant, name: str = "score") -> DataFrame:
     kept = [c for c in df.columns if c not in ("statistics", name)]
     shared = df.sparkSession.sparkContext.broadcast(model)
 
+    @releasing
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             x = batch.column(0).flatten().to_numpy().reshape(-1, len(STATISTICS))

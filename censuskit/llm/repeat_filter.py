@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from censuskit.llm.shared import releasing
+
 SLOTS = 1 << 26  # 8 MB as bits
 BLOCK = 1 << 19
 
@@ -34,7 +36,10 @@ def _merged(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"block": pdf["block"].iloc[:1], "once": [once.tobytes()], "again": [again.tobytes()]})
 
 
-def _filter(df: DataFrame, key: str, which: str) -> Callable[[str], Column]:
+def _filter(df: DataFrame, key: str, which: str) -> Callable[[np.ndarray], np.ndarray]:
+    """Test of 64-bit keys against the merged filter, to be called inside tasks."""
+
+    @releasing
     def note(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         once, again = np.zeros((2, SLOTS // 8), np.uint8)
         for batch in batches:
@@ -55,20 +60,32 @@ def _filter(df: DataFrame, key: str, which: str) -> Callable[[str], Column]:
         bits[row[0] * BLOCK // 8 : (row[0] + 1) * BLOCK // 8] = np.frombuffer(row[1], np.uint8)
     shared = df.sparkSession.sparkContext.broadcast(bits.tobytes())
 
+    def test(keys: np.ndarray) -> np.ndarray:
+        slot = _slots(keys)
+        held = np.frombuffer(shared.value, np.uint8)
+        return (held[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8) & 1).astype(bool)
+
+    return test
+
+
+def _column(test: Callable[[np.ndarray], np.ndarray]) -> Callable[[str], Column]:
     @F.pandas_udf("boolean")
     def passes(keys: pd.Series) -> pd.Series:
-        slot = _slots(keys.fillna(0).to_numpy(np.int64))
-        held = np.frombuffer(shared.value, np.uint8)
-        return pd.Series((held[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8) & 1).astype(bool))
+        return pd.Series(test(keys.fillna(0).to_numpy(np.int64)))
 
     return passes
 
 
+def repeated_key_test(df: DataFrame, key: str) -> Callable[[np.ndarray], np.ndarray]:
+    """As ``repeated_keys``, for arrays of keys inside a task."""
+    return _filter(df, key, "again")
+
+
 def repeated_keys(df: DataFrame, key: str) -> Callable[[str], Column]:
     """Column function, true for every non-null key that ``df`` holds more than once, and for a few others."""
-    return _filter(df, key, "again")
+    return _column(_filter(df, key, "again"))
 
 
 def held_keys(df: DataFrame, key: str) -> Callable[[str], Column]:
     """Column function, true for every non-null key that ``df`` holds, and for a few others."""
-    return _filter(df, key, "once")
+    return _column(_filter(df, key, "once"))

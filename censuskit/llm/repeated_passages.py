@@ -26,7 +26,7 @@ repeats, or an empty one, comes back as it is.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -35,8 +35,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from censuskit.llm.hashing import BYTES, SubstringHash, mixed
-from censuskit.llm.repeat_filter import held_keys, repeated_keys
-from censuskit.llm.shared import row_chunks, row_key, utf8, word_spans, written
+from censuskit.llm.repeat_filter import held_keys, repeated_key_test, repeated_keys
+from censuskit.llm.shared import releasing, row_chunks, row_key, utf8, word_spans, written
 
 LENGTH = 400
 GRAM = 64  # at most; a third of a shorter length
@@ -78,15 +78,20 @@ def anchored_runs(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH) -
     return rows[of], start - first[of], end - start, anchor - start, grams[anchor].view(np.int64), strings(start, end - 1 + length).view(np.int64)
 
 
-def find_runs(df: DataFrame, text: str, length: int = LENGTH) -> DataFrame:
-    """All runs of all rows (column ``_key`` and ``text``)."""
+def find_runs(df: DataFrame, text: str, length: int = LENGTH, wanted: Callable[[np.ndarray], np.ndarray] | None = None) -> DataFrame:
+    """All runs of all rows (column ``_key`` and ``text``), or those whose anchors are ``wanted``."""
     names = ["_key", "start", "suffixes", "distance", "anchor", "content"]
 
+    @releasing
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = utf8(batch.column(0))
             for a, b in row_chunks(offsets):
-                row, *rest = anchored_runs(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], length)
+                found = anchored_runs(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], length)
+                if wanted is not None:
+                    held = wanted(found[4])
+                    found = [x[held] for x in found]
+                row, *rest = found
                 kinds = [pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.int64()]
                 yield pa.RecordBatch.from_arrays([batch.column(1).take(pa.array(row + a)), *(pa.array(x.astype(k.to_pandas_dtype())) for x, k in zip(rest, kinds))], names)
 
@@ -162,6 +167,7 @@ def _cover(df: DataFrame, length: int) -> DataFrame:
     """Cover rows of the runs listed beside each text (columns ``_text``, ``_key``, ``runs``)."""
     names = ["_key", "begin", "since", "until", "whole", "rank", "before", "after"]
 
+    @releasing
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = utf8(batch.column(0))
@@ -179,8 +185,7 @@ def find_spans(df: DataFrame, text: str, length: int = LENGTH) -> DataFrame:
     """Per row key the spans ``a`` to ``b`` covered by repeated strings of ``length`` bytes, at least 2 * ``COVER``; they may overlap."""
     if length < 2 * COVER:
         raise ValueError(f"length must be at least {2 * COVER}")
-    runs = written(find_runs(df, text, length), "runs")
-    runs = runs.filter(repeated_keys(runs, "anchor")("anchor"))
+    runs = written(find_runs(df, text, length, repeated_key_test(find_runs(df, text, length), "anchor")), "runs")
     alike = ["anchor", "distance", "suffixes", "content"]
     kinds = runs.groupBy(*alike).agg(F.count("*").alias("n"), F.min(F.struct("_key", "start")).alias("at"))
     kinds = written(kinds, "run-kinds")
@@ -217,6 +222,7 @@ def find_word_spans(df: DataFrame, text: str, words: int) -> DataFrame:
     """Per row key the spans of all strings of ``words`` whole words that occur again; they may overlap."""
     near = by_row(find_spans(df, text, 2 * words - 1))  # so many bytes have one-letter words and the spaces between them
 
+    @releasing
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = utf8(batch.column(0))
@@ -254,6 +260,7 @@ def remove_repeats(df: DataFrame, id_column: str = "doc_id", text: str = "text",
     spans = by_row(find_word_spans(keyed, "_text", words) if words else find_spans(keyed, "_text", length))
     hit = keyed.withColumn("_hit", held_keys(spans, "_key")("_key"))
 
+    @releasing
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 256):

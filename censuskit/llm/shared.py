@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import ctypes
+import functools
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -16,8 +18,8 @@ from pyspark.sql import functions as F
 
 from censuskit.workspace import work_root
 
-CHUNK_BYTES = 1 << 19
-BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+CHUNK_BYTES = 1 << 18
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
 PACKAGE = Path(__file__).resolve().parent.parent
 _shipped: set[str] = set()
 
@@ -49,6 +51,20 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def releasing(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Give freed memory back to the system after a partition: Spark keeps its Python workers, and each would hold its peak."""
+
+    @functools.wraps(run)
+    def partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it
+        if trim:
+            trim(0)
+
+    return partition
+
+
 def row_key(*columns: str) -> Column:
     """64-bit key of a row's id and text; rows with equal keys are exact repeats."""
     return F.xxhash64(*columns)
