@@ -16,7 +16,6 @@ from __future__ import annotations
 import json
 import unicodedata
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -77,11 +76,6 @@ class WordEncoder:
         return self.cache.rows(data, at, offsets)
 
 
-@lru_cache(maxsize=2)
-def _encoder(tokenizer_json: str) -> WordEncoder:
-    return WordEncoder(tokenizer_json)
-
-
 def hilbert_place(cells: np.ndarray, bits: int = BITS) -> np.ndarray:
     """Place of integer cells (rows x dimensions, below ``2**bits``) on the Hilbert curve."""
     x = cells.astype(np.int64).T.copy()
@@ -123,7 +117,7 @@ def tokenize(df: DataFrame, tokenizer_json: str, end_id: int, text: str = "text"
 
     @releasing
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(spec.value)
+        encoder = WordEncoder(spec.value)  # one per partition: a worker that kept it would hold its cache through later jobs
         end = np.array([end_id], encoder.cache.dtype)
         for batch in batches:
             data, offsets = utf8(batch.column(0))
