@@ -14,7 +14,6 @@ spread over partitions; an empty table gives no pieces.
 from __future__ import annotations
 
 import json
-import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,21 +24,21 @@ from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from censuskit.llm.forced_boundaries import byte_alphabet
-from censuskit.llm.fragments import FragmentCache, borders, cut_around
+from censuskit.llm.fragments import FragmentCache, borders, cut_around, encode_distinct
 from censuskit.llm.shared import releasing, row_chunks, utf8, written
 
 DIMENSIONS, BITS, TERMS = 3, 10, 2048
 LETTERS = np.isin(np.arange(256), np.frombuffer(b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ", np.uint8))
 STOPS = np.isin(np.arange(256), np.frombuffer(b".,;:!?", np.uint8))
 SPACES = np.isin(np.arange(256), np.frombuffer(b" \n\t\r", np.uint8))
-LAST_LATIN = "ɏ"
 
 
 class WordEncoder:
     """Ids of a BPE vocabulary with word ends (``</w>``), as the tokenizers library gives them.
 
     White space separates words, and a stop after a letter begins a new one, so
-    texts are cut there and each distinct fragment is encoded once.
+    texts are cut there.  The distinct words of a text are encoded in one call; only
+    fragments that are no plain words go through a cache.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -56,24 +55,46 @@ class WordEncoder:
             if token not in special:
                 word = token.removesuffix(end) if len(token) > len(end) else token
                 ranks.setdefault(bytes(alphabet[c] for c in word) + b"\0" * (word != token), i)
-        self.words = Encoding("words", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
-        self.cache = FragmentCache(self.encode, self.whole.get_vocab_size())
-
-    def encode(self, fragment: str) -> list[int]:
-        if fragment.isalpha() and max(fragment) <= LAST_LATIN and "İ" not in fragment:  # its lower case is no single letter
-            return self.words.encode_ordinary(unicodedata.normalize("NFC", fragment).lower() + "\0")
-        return self.whole.encode(fragment, add_special_tokens=False).ids
+        self.words = Encoding("words", pat_str=r"[^\x00]+\x00", mergeable_ranks=ranks, special_tokens={})
+        self.ends_word = np.zeros(self.whole.get_vocab_size(), bool)
+        self.ends_word[[i for token, i in ranks.items() if token.endswith(b"\0")]] = True
+        self.cache = FragmentCache(lambda x: self.whole.encode(x, add_special_tokens=False).ids, len(self.ends_word))
+
+    def encode_words(self, data: np.ndarray, begin: np.ndarray, end: np.ndarray, together: int = 1 << 14) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of words of plain letters, end to end, and their number per word."""
+        found = [np.zeros(0, self.cache.dtype)]
+        for i in range(0, len(begin), together):
+            size = (end - begin)[i : i + together] + 1  # with the zero byte that ends a word
+            stop = np.cumsum(size)
+            joined = data.take(np.arange(stop[-1]) + np.repeat(begin[i : i + together] - stop + size, size), mode="clip")
+            joined[stop - 1] = 0
+            found.append(np.array(self.words.encode_ordinary(joined.tobytes().decode("utf-8").lower()), self.cache.dtype))
+        ids = np.concatenate(found)
+        return ids, np.diff(np.flatnonzero(self.ends_word[ids]), prepend=-1)
 
     def rows(self, data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
         """Token ids of every row."""
-        space, after = SPACES[data], np.zeros(0, np.int64)
+        space, letter, after = SPACES[data], LETTERS[data], np.zeros(0, np.int64)
         if len(data) > 1:
-            latin = np.zeros(len(data), bool)  # last byte of an accented Latin letter
-            latin[1:] = (data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7)
-            after = np.flatnonzero((LETTERS[data[:-1]] | latin[:-1]) & STOPS[data[1:]]) + 1
+            latin = np.flatnonzero((data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7))  # accented Latin letters
+            letter[latin + 1] = True
+            after = np.flatnonzero(letter[:-1] & STOPS[data[1:]]) + 1
+            letter[latin] = True
         edge = np.flatnonzero(np.diff(space)) + 1  # each run of white space is a fragment without ids
-        at = cut_around(borders(len(data), after, edge, offsets), offsets, data.tobytes(), self.added)
-        return self.cache.rows(data, at, offsets)
+        text = data.tobytes()
+        at = cut_around(borders(len(data), after, edge, offsets), offsets, text, self.added)
+        others = np.append(0, np.cumsum(~letter))
+
+        def encode(begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            word = others[begin] == others[end]
+            order = np.argsort(~word, kind="stable")
+            ids, count = zip(self.encode_words(data, begin[word], end[word]), self.cache.look_up(text, begin[~word], end[~word]))
+            first, total = np.zeros((2, len(word)), np.int64)
+            total[order] = np.concatenate(count)
+            first[order] = np.cumsum(total[order]) - total[order]
+            return np.concatenate(ids), first, total
+
+        return encode_distinct(data, at, offsets, self.cache.dtype, encode)
 
 
 def hilbert_place(cells: np.ndarray, bits: int = BITS) -> np.ndarray:

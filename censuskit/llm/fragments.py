@@ -12,6 +12,20 @@ from censuskit.llm.hashing import SubstringHash
 LONGEST_CACHED = 48
 
 
+def encode_distinct(data: np.ndarray, at: np.ndarray, offsets: np.ndarray, dtype: np.dtype,
+                    encode: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]) -> list[np.ndarray]:
+    """Ids of each row of ``data``, cut at ``at``; ``encode`` gives the ids of distinct fragments, and where each one's begin and how many it has."""
+    if len(at) < 2:
+        return [np.zeros(0, dtype)] * (len(offsets) - 1)
+    _, first, place = np.unique(SubstringHash(data)(at[:-1], at[1:]), return_index=True, return_inverse=True)
+    ids, begin, count = encode(at[first], at[first + 1])
+    begin, count = begin[place], count[place]
+    end = np.cumsum(count)
+    out = ids[np.arange(end[-1]) + np.repeat(begin - end + count, count)]
+    row = np.append(0, end)[np.searchsorted(at, offsets)].tolist()
+    return [out[i:j] for i, j in zip(row, row[1:])]
+
+
 class FragmentCache:
     """Token ids of fragments as packed arrays, in bounded memory.
 
@@ -29,18 +43,18 @@ class FragmentCache:
 
     def rows(self, data: np.ndarray, at: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
         """Ids of each row of ``data``, cut into fragments at the borders ``at``; rows begin at ``offsets``."""
-        if len(at) < 2:
-            return [np.zeros(0, self.dtype)] * (len(offsets) - 1)
-        text, hashes = data.tobytes(), SubstringHash(data)(at[:-1], at[1:])
-        _, first, place = np.unique(hashes, return_index=True, return_inverse=True)
-        packed = self.pack([text[i:j] for i, j in zip(at[first].tolist(), at[first + 1].tolist())])
-        ids = np.frombuffer(b"".join(packed), self.dtype)
-        count = np.fromiter(map(len, packed), np.int64, len(packed)) // self.dtype.itemsize
-        begin, count = (np.cumsum(count) - count)[place], count[place]
-        end = np.cumsum(count)
-        out = ids[np.arange(end[-1]) + np.repeat(begin - end + count, count)]
-        row = np.append(0, end)[np.searchsorted(at, offsets)].tolist()
-        return [out[i:j] for i, j in zip(row, row[1:])]
+        text = data.tobytes()
+
+        def encode(begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            ids, count = self.look_up(text, begin, end)
+            return ids, np.cumsum(count) - count, count
+
+        return encode_distinct(data, at, offsets, self.dtype, encode)
+
+    def look_up(self, text: bytes, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the given fragments of ``text``, end to end, and their number per fragment."""
+        packed = self.pack([text[i:j] for i, j in zip(begin.tolist(), end.tolist())])
+        return np.frombuffer(b"".join(packed), self.dtype), np.fromiter(map(len, packed), np.int64, len(packed)) // self.dtype.itemsize
 
     def pack(self, fragments: list[bytes]) -> list[bytes]:
         """The packed ids of each fragment."""
