@@ -43,6 +43,16 @@ def test_shuffled_columns_keep_their_values(spark):
     assert shuffled_columns(rows.limit(0), ["a"]).count() == 0
 
 
+def test_shuffled_columns_have_no_gaps_in_many_partitions(spark):
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "200k")
+    try:
+        rows = spark.range(60_000).repartition(5).select("id", F.sha2(F.col("id").cast("string"), 512).alias("other"), (F.col("id") + 1).alias("a"))
+        found = shuffled_columns(rows, ["a"]).agg(F.count("id"), F.countDistinct("id"), F.count("shuffled_a"), F.countDistinct("shuffled_a")).first()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    assert tuple(found) == (60_000,) * 4
+
+
 def test_factors_are_ranked_per_model(spark, small_dir, monkeypatch):
     monkeypatch.setattr(tuning, "keyed_model", lambda s, d, name: MODELS(s, d, "DT" if name == "GBT" else name))  # spares a slow fit
     rows = tuning.income_factor_importance(spark, small_dir).collect()
