@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -48,6 +50,10 @@ def upsert_latest_persons(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.compact()
 
 
+# Every run reads the landed rows anew, so their number must not grow with that of the batches.
+MOST_RUNS = 8
+
+
 def batch_list(landed: DataFrame) -> DataFrame:
     """(batch_id, loaded_at): one row per landed batch."""
     return landed.groupBy("batch_id").agg(F.min("loaded_at").alias("loaded_at"))
@@ -87,7 +93,7 @@ def merge_next_batches(spark: SparkSession, landed: DataFrame, curated_dir: str,
             return 0
         plan_df = spark.createDataFrame([(i,) for i in ids], "batch_id bigint").coalesce(1)
         plan_path = workspace.write_once(plan_df, plan_folder)
-    # A plan holds at most ``batches_per_run`` ids; as literals they reach the scan, which skips other batches.
+    # A plan holds only ids of batches; as literals they reach the scan, which skips other batches.
     taken = [r["batch_id"] for r in spark.read.parquet(plan_path).collect()]
     table.merge(landed.where(F.col("batch_id").isin(taken)), run)
     return len(taken)
@@ -98,12 +104,14 @@ def incremental_person_merge(spark: SparkSession, data_dir: str,
     """Merge landed batches run by run into the curated table, then return it.
 
     The table lasts: when more batches have landed, a later call merges only those.
+    A run takes ``batches_per_run`` batches, or an eighth of all when more have landed.
     """
     curated_dir = workspace.lasting_dir(spark, "curated_incremental", data_dir)
     landed = read_persons(spark, data_dir)
     # The batch list is small (one row per batch) and is computed once per call.
     batches = batch_list(landed).cache()
-    while merge_next_batches(spark, landed, curated_dir, batches_per_run, batches) > 0:
+    per_run = max(batches_per_run, math.ceil(batches.count() / MOST_RUNS))
+    while merge_next_batches(spark, landed, curated_dir, per_run, batches) > 0:
         pass
     batches.unpersist()
     return CuratedTable(spark, curated_dir).compact()

@@ -2,6 +2,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from censuskit import workspace
 from censuskit.operators.curated import CuratedTable
 from censuskit.operators.quality import (
     distinct_rows,
@@ -10,6 +11,7 @@ from censuskit.operators.quality import (
     latest_per_person,
     split_valid,
 )
+from censuskit.plans import quality
 from censuskit.plans.quality import merge_next_batches
 from censuskit.sources.tables import read_persons
 from tests.helpers import T0, UTC, person, persons_df
@@ -129,3 +131,12 @@ def test_incremental_merge_scans_only_its_batches(spark, fresh_workdir, small_di
     rows = table.compact()
     assert rows.select("serialno", "sporder").distinct().count() == rows.count() > 0
     assert "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_many_batches_are_merged_in_few_runs(spark, fresh_workdir, tmp_path):
+    rows = [person(serialno=b % 50, batch_id=b, loaded_at=T0 + dt.timedelta(hours=b), pincp=float(b)) for b in range(400)]
+    persons_df(spark, rows).coalesce(1).write.parquet(f"{tmp_path}/persons.parquet")
+    merged = quality.incremental_person_merge(spark, str(tmp_path))
+    assert sorted(r.pincp for r in merged.collect()) == [float(b) for b in range(350, 400)]
+    table = CuratedTable(spark, workspace.lasting_dir(spark, "curated_incremental", str(tmp_path)))
+    assert 1 < len(table.change_runs()) <= 8
