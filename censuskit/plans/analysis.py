@@ -22,12 +22,12 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LinearSVCModel
 from pyspark.ml.regression import (
     DecisionTreeRegressionModel,
     GBTRegressionModel,
     LinearRegressionModel,
-    RandomForestRegressionModel,
 )
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,7 +69,7 @@ REGRESSORS = ["LR", "DT", "RF", "GBT"]
 _LOADERS = {
     "LR": LinearRegressionModel,
     "DT": DecisionTreeRegressionModel,
-    "RF": RandomForestRegressionModel,
+    "RF": PipelineModel,
     "GBT": GBTRegressionModel,
     "SVM": LinearSVCModel,
 }

@@ -58,6 +58,28 @@ def test_trees_predict_leaf_means_within_training_range(spark, sides):
     assert lo <= fp[0] and fp[1] <= hi
 
 
+def test_trees_of_weighted_groups_equal_trees_of_all_rows(spark, sides):
+    from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor
+
+    prepared, train, test = sides
+    train = MP._education_only(train).drop("features").withColumnRenamed("schl_vec", "features")
+    test = MP._education_only(test).drop("features").withColumnRenamed("schl_vec", "features")
+    assert M.by_features(train, "pincp", "features").count() == train.select("schl_idx").distinct().count()
+    settings = {"labelCol": "pincp", "maxDepth": 3, "maxBins": M.tree_bins(prepared.max_categories), "seed": 42}
+    pairs = [(M.decision_tree(train, max_depth=3, max_categories=prepared.max_categories), DecisionTreeRegressor(**settings)),
+             (M.gradient_boosting(train, max_iter=3, max_depth=3, max_categories=prepared.max_categories), GBTRegressor(maxIter=3, stepSize=0.1, **settings))]
+    for ours, plain in pairs:
+        both = M.score(M.score(test, ours, "a"), plain.fit(train), "b").select("a", "b").distinct().collect()
+        assert len(both) > 3 and [r.a for r in both] == pytest.approx([r.b for r in both])
+
+
+def test_bootstrap_samples_draw_rows_one_by_one(spark):
+    rows = spark.range(20_000).selectExpr("id % 2 AS x", "CAST(id AS DOUBLE) AS y")
+    found = M.bootstrapped(rows, "y", "x", 5, 42).collect()
+    assert len(found) == 10 and len({r["_weight"] for r in found}) > 5
+    assert all(abs(r["_weight"] - 10_000) < 600 and abs(r.y - 10_000) < 400 for r in found)
+
+
 def test_trees_beat_least_squares(spark, sides):
     prepared, train, test = sides
     from censuskit.operators.metrics import regression_metrics
