@@ -41,11 +41,18 @@ CSV_OPTIONS = {
 }
 
 
+def first_lines(spark: SparkSession, path: str) -> DataFrame:
+    """(file_path, header): the first line of every file under ``path``."""
+    lines = spark.read.text(path).select("value", "_metadata.file_path", "_metadata.file_block_start")
+    # With the set ``seen`` Spark aggregates by hashing; for first() alone it would sort all lines.
+    found = lines.filter("file_block_start = 0").groupBy("file_path").agg(F.first("value").alias("header"), F.collect_set(F.lit(1)).alias("seen"))
+    return found.where(F.size("seen") > 0).select("file_path", "header")
+
+
 def files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
     """Files under ``path``, grouped by their header line."""
-    lines = spark.read.text(path).select("value", "_metadata.file_path", "_metadata.file_block_start")
-    headers = lines.filter("file_block_start = 0").groupBy("file_path").agg(F.first("value").alias("header"))
-    return [[unquote(f) for f in r.files] for r in headers.groupBy("header").agg(F.collect_list("file_path").alias("files")).collect()]
+    files = first_lines(spark, path).groupBy("header").agg(F.collect_list("file_path").alias("files"))
+    return [[unquote(f) for f in r.files] for r in files.collect()]
 
 
 def _text_by_header(spark: SparkSession, path: str, multi_line: bool) -> list[DataFrame]:
@@ -68,7 +75,9 @@ _ISO_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?
 
 def _fitting_types(text: Column) -> Column:
     """Bit mask of the types that hold the value of a field."""
-    whole = F.when(text.try_cast("int").isNotNull(), 0b111).when(text.try_cast("bigint").isNotNull(), 0b110).otherwise(0b100)
+    # A try_cast that fails is slow, so the range of an int is checked on the bigint.
+    long = text.try_cast("bigint")
+    whole = F.when(long.between(-(1 << 31), (1 << 31) - 1), 0b111).when(long.isNotNull(), 0b110).otherwise(0b100)
     time = text.rlike(_ISO_TIME) & text.try_cast("timestamp").isNotNull()
     return F.when(text.isNull(), None).when(text.rlike(_WHOLE), whole).when(text.rlike(_NUMBER), 0b100).when(time, 0b1000).otherwise(0)
 
@@ -79,13 +88,15 @@ def infer_types(text: DataFrame) -> DataFrame:
     ``type`` is the first of int, bigint, double, timestamp that fits every value,
     else string; ``filled`` counts the values.  A column without values is a string.
     """
-    columns = [F.col(f"`{c}`") for c in text.columns]
-    wide = text.agg(*[F.struct(F.bit_and(_fitting_types(c)).alias("mask"), F.count(c).alias("filled")).alias(f"_{i}") for i, c in enumerate(columns)])
-    rows = F.array(*[F.struct(F.lit(name).alias("column"), f"_{i}.mask", f"_{i}.filled") for i, name in enumerate(text.columns)])
+    # One short expression over all fields: one per column makes a method too long for the JVM to compile.
+    fields = text.select(F.posexplode(F.array(*[F.col(f"`{c}`") for c in text.columns])).alias("place", "value"))
+    masks = fields.groupBy("place").agg(F.bit_and(_fitting_types(F.col("value"))).alias("mask"), F.count("value").alias("filled"))
+    names = text.sparkSession.createDataFrame(list(enumerate(text.columns)), "place int, column string")
     found = F.lit("string")
     for bit, name in reversed(list(enumerate(INFERRED_TYPES))):
         found = F.when(F.col("mask").bitwiseAND(1 << bit) > 0, name).otherwise(found)
-    return wide.select(F.inline(rows)).select("column", found.alias("type"), "filled")
+    rows = names.join(masks, "place", "left").orderBy("place")
+    return rows.select("column", found.alias("type"), F.coalesce("filled", F.lit(0)).alias("filled"))
 
 
 def read_inferred_csv(spark: SparkSession, path: str, multi_line: bool = True) -> tuple[DataFrame, DataFrame]:

@@ -53,6 +53,17 @@ def test_rows_have_the_types_found(spark):
     assert sorted(map(tuple, rows.collect())) == [(1, 'a "b",\nc', 2.5), (2, "", None)]
 
 
+def test_files_are_told_apart_without_sorting_their_lines(spark, capsys):
+    from censuskit.sources.person_csv import first_lines
+
+    folder = csv_files("a,b\n1,2\n3,4\n", "b,a\n5,6\n")
+    found = first_lines(spark, folder)
+    assert sorted(r.header for r in found.collect()) == ["a,b", "b,a"]
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "ObjectHashAggregate" in plan and "Sort" not in plan
+
+
 def test_missing_path_fails(spark):
     with pytest.raises(Exception, match="(?i)path"):
         read_inferred_csv(spark, "/tmp/no-such-folder-for-person-csv")
