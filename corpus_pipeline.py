@@ -24,12 +24,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     """Drop documents in no language: null texts and texts without letters.
 
     Missing languages are filled in; they stay null when no document has one to learn from.
+    ``text_lang`` is the language recognised in the text, whatever its label says; the
+    documents are packed by it.
     """
     ship_package(spark)
     lettered = docs.filter(F.col("text").rlike(r"\p{L}"))
     language = language_codes.language_of(spark, language_codes.fit(lettered))
     learned = F.nullif(language("text"), F.lit(language_codes.UNKNOWN))
-    return lettered.withColumn("lang", F.coalesce("lang", learned))
+    return lettered.withColumn("text_lang", learned).withColumn("lang", F.coalesce("lang", "text_lang"))
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -51,9 +53,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pack the documents into training sequences."""
+    """Pack the documents into training sequences of one language each."""
     ship_package(spark)
-    return curve_packing.pack(docs, tokenizer_file("word_bpe_49k.json"), END_OF_DOCUMENT, SEQUENCE_TOKENS)
+    return curve_packing.pack(docs, tokenizer_file("word_bpe_49k.json"), END_OF_DOCUMENT, SEQUENCE_TOKENS, apart="text_lang")
 
 
 STAGES = [

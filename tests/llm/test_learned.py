@@ -35,6 +35,15 @@ def test_documents_stay_when_no_language_is_known(spark, documents):
     assert sorted((r.doc_id, r.lang) for r in corpus_pipeline.keep_known_languages(spark, labelled, "").collect()) == [(1, "en"), (5, "en"), (6, "en")]
 
 
+def test_sequences_hold_one_language(spark, documents):
+    languages = {1: "en", 2: "fr", 3: "en", 4: "fr"}
+    rows = documents([(1, "the cat and the dog"), (2, "le chat et le chien"), (3, "the dog and the cat"), (4, "le chien et le chat")])
+    rows = rows.withColumn("lang", F.when(F.col("doc_id") == 1, "en").when(F.col("doc_id") == 2, "fr"))
+    known = corpus_pipeline.keep_known_languages(spark, rows, "").localCheckpoint()
+    pieces = corpus_pipeline.pack_sequences(spark, known, "").collect()
+    assert {(r.sequence_id, languages[r.doc_id]) for r in pieces} == {(0, "en"), (1, "fr")} and len(pieces) == 4
+
+
 def test_codewords_differ_in_several_bits():
     for n in (3, 4, 6, 12):
         code = language_codes.codewords(n)

@@ -43,6 +43,20 @@ def test_packing_places_every_token_once(documents, word_bpe):
     assert ids.tolist() == library.encode(texts[39][1], add_special_tokens=False).ids + [2]
 
 
+def test_groups_are_packed_apart(documents, word_bpe):
+    groups = {i: [None, "", "a"][i % 3] for i in range(60)}
+    texts = documents([(i, "some words " * i) for i in groups])
+    texts = texts.join(texts.sparkSession.createDataFrame(list(groups.items()), "doc_id long, kind string"), "doc_id")
+    pieces = pack(texts, word_bpe, 2, length=64, apart="kind").collect()
+    held = {}
+    for p in pieces:
+        held.setdefault(p.sequence_id, []).append((groups[p.doc_id], p.offset, p.length))
+    assert sorted(held) == list(range(len(held))) and all(len({g for g, *_ in x}) == 1 for x in held.values())
+    for x in held.values():  # no gaps
+        assert sorted(o for _, o, _ in x) == [0, *sorted(o + n for _, o, n in x)[:-1]]
+    assert sum(sum(n for *_, n in x) < 64 for x in held.values()) <= 3  # one unfilled sequence a group
+
+
 def test_packing_an_empty_table(documents, word_bpe):
     assert pack(documents([]), word_bpe, 2).count() == 0
 
