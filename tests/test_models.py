@@ -73,6 +73,27 @@ def test_trees_of_weighted_groups_equal_trees_of_all_rows(spark, sides):
         assert len(both) > 3 and [r.a for r in both] == pytest.approx([r.b for r in both])
 
 
+def test_svm_of_weighted_groups_equals_svm_of_all_rows(spark, sides, monkeypatch):
+    from pyspark.ml.classification import LinearSVC
+
+    from censuskit.operators.prepare import threshold_label
+
+    fitted, fit = [], LinearSVC.fit
+    monkeypatch.setattr(LinearSVC, "fit", lambda self, df: fitted.append(df.count()) or fit(self, df))
+    train = threshold_label(sides[1].select("pincp", F.col("features")), "pincp", 30000.0)
+    ours = M.linear_svc(train)
+    plain = LinearSVC(labelCol="label_bin", maxIter=100, regParam=0.01).fit(train)
+    assert fitted[0] < fitted[1]
+    rows = train.select("features", "label_bin").collect()
+    x, y = np.array([r.features.toArray() for r in rows]), np.array([2 * r.label_bin - 1 for r in rows])
+
+    def cost(model):  # what both fits minimise
+        w = model.coefficients.toArray()
+        return np.maximum(0, 1 - y * (x @ w + model.intercept)).mean() + 0.005 * ((w * x.std(axis=0)) ** 2).sum()
+
+    assert cost(ours) < cost(plain) * 1.005
+
+
 def test_bootstrap_samples_draw_rows_one_by_one(spark):
     rows = spark.range(20_000).selectExpr("id % 2 AS x", "CAST(id AS DOUBLE) AS y")
     found = M.bootstrapped(rows, "y", "x", 5, 42).collect()
