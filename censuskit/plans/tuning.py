@@ -13,7 +13,6 @@ from censuskit import workspace
 from censuskit.functions.columns import key_bucket
 from censuskit.operators import models as M
 from censuskit.operators.features import assemble_features
-from censuskit.operators.metrics import grouped_error
 from censuskit.operators.sampling import shuffled_columns
 from censuskit.plans.models import keyed_model, keyed_sides
 from censuskit.schema import FEATURE_SLOTS, PERSON_KEY, ROW_ID, TARGET
@@ -24,11 +23,17 @@ _FITS: dict[str, Callable] = {"DT": M.decision_tree, "RF": M.random_forest, "GBT
 
 
 def cross_validated(rows: DataFrame, fit: Callable[[DataFrame], object], folds: int = FOLDS) -> DataFrame:
-    """One row: mean RMSE on the fold left out (``cv_rmse``) and on the rows fitted (``fit_rmse``); ``rows`` have a ``fold``."""
+    """One row: mean RMSE on the fold left out (``cv_rmse``) and on the rows fitted (``fit_rmse``); ``rows`` have a ``fold``.
+
+    Rows with equal features get equal predictions, so each distinct vector is scored once per
+    fold; the number, mean and variance of its incomes give the squared errors of all its rows.
+    """
+    vectors = rows.groupBy("fold", "features").agg(F.count(F.lit(1)).alias("_n"), F.avg(TARGET).alias("_mean"), F.var_pop(TARGET).alias("_var"))
+    squared = F.sum(F.col("_n") * (F.col("_var") + (F.col("prediction") - F.col("_mean")) ** 2))
     errors = None
     for fold in range(folds):
-        scored = M.score(rows, fit(rows.where(F.col("fold") != fold))).withColumn("unseen", F.col("fold") == fold)
-        part = grouped_error(scored, TARGET, "prediction", ["unseen"])
+        scored = M.score(vectors, fit(rows.where(F.col("fold") != fold))).withColumn("unseen", F.col("fold") == fold)
+        part = scored.groupBy("unseen").agg(F.sqrt(squared / F.sum("_n")).alias("rmse"))
         errors = part if errors is None else errors.unionByName(part)
     return errors.agg(F.avg(F.when(F.col("unseen"), F.col("rmse"))).alias("cv_rmse"), F.avg(F.when(~F.col("unseen"), F.col("rmse"))).alias("fit_rmse"))
 

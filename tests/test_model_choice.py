@@ -92,3 +92,24 @@ def test_analysis_of_a_table_with_other_columns(spark):
     assert len(figures) == 15
     assert figures[("split", "all", "train_rows")] + figures[("split", "all", "test_rows")] == rows.filter("Job IS NOT NULL").count()
     assert analysis.profile().columns == ["cluster", "n", "avg_pay", "silhouette"]
+
+
+def test_cross_validation_scores_each_vector_once_with_the_errors_of_all_rows(spark, small_dir, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from censuskit.functions.columns import key_bucket
+    from censuskit.operators import models as M
+    from censuskit.plans import tuning
+    from censuskit.plans.models import keyed_sides
+
+    rows = keyed_sides(spark, small_dir)[1].withColumn("fold", key_bucket("fold:42:", ["serialno", "sporder"], 2)).select("features", "pincp", "fold")
+    rows = rows.union(rows).localCheckpoint()
+    scored, score = [], M.score
+    monkeypatch.setattr(M, "score", lambda df, model: scored.append(df.count()) or score(df, model))
+    found = tuning.cross_validated(rows, lambda part: M.decision_tree(part, max_depth=3), 2).first()
+    assert scored == [rows.select("fold", "features").distinct().count()] * 2
+    errors = []
+    for fold in range(2):
+        each = score(rows, M.decision_tree(rows.where(F.col("fold") != fold), max_depth=3))
+        errors.append(each.where(F.col("fold") == fold).agg(F.sqrt(F.avg((F.col("prediction") - F.col("pincp")) ** 2))).first()[0])
+    assert found.cv_rmse == pytest.approx(sum(errors) / 2)
