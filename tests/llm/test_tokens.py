@@ -57,6 +57,13 @@ def test_groups_are_packed_apart(documents, word_bpe):
     assert sum(sum(n for *_, n in x) < 64 for x in held.values()) <= 3  # one unfilled sequence a group
 
 
+def test_places_of_documents_are_not_broadcast(documents, word_bpe, capsys):
+    pack(documents([(i, "some words") for i in range(9)]), word_bpe, 2, length=64).explain()
+    plan = capsys.readouterr().out
+    joined = [line for line in plan.splitlines() if "Join [_row" in line]
+    assert len(joined) == 1 and "SortMergeJoin" in joined[0]
+
+
 def test_packing_an_empty_table(documents, word_bpe):
     assert pack(documents([]), word_bpe, 2).count() == 0
 
