@@ -7,6 +7,11 @@ from censuskit.plans import models as MP
 from censuskit.plans.models import keyed_sides
 
 
+def scanned_files(df):
+    """Files that a scan of ``df`` really opens."""
+    return {r[0] for r in df.select(F.input_file_name()).distinct().collect()}
+
+
 @pytest.fixture(scope="module")
 def sides(spark, small_dir):
     return keyed_sides(spark, small_dir)
@@ -101,6 +106,15 @@ def test_bootstrap_samples_draw_rows_one_by_one(spark):
     assert all(abs(r["_weight"] - 10_000) < 600 and abs(r.y - 10_000) < 400 for r in found)
 
 
+def test_each_tree_of_a_forest_reads_its_own_sample_only(spark, sides, monkeypatch):
+    from pyspark.ml.regression import RandomForestRegressor
+
+    read, fit = [], RandomForestRegressor.fit
+    monkeypatch.setattr(RandomForestRegressor, "fit", lambda self, df: read.append({f.rsplit("/", 2)[1] for f in scanned_files(df)}) or fit(self, df))
+    M.random_forest(sides[1], num_trees=3, max_depth=2, max_categories=sides[0].max_categories)
+    assert sorted(map(sorted, read)) == [[f"_sample={i}"] for i in range(3)]
+
+
 def test_trees_beat_least_squares(spark, sides):
     prepared, train, test = sides
     from censuskit.operators.metrics import regression_metrics
