@@ -137,6 +137,13 @@ def test_repeated_passages_of_other_lengths(documents, length):
     assert {r.doc_id: bytes(r.kept_bytes) for r in found} == dict(enumerate(cut_by_brute_force(texts, length)))
 
 
+def test_spans_of_documents_are_not_broadcast(documents, capsys):
+    passage = made_up_text(9, 120)
+    repeated_passages.remove_repeats(documents([(i, f"{i} {passage}") for i in range(4)])).explain()
+    joined = [line for line in capsys.readouterr().out.splitlines() if "Join [_key" in line]
+    assert len(joined) == 1 and "SortMergeJoin" in joined[0]
+
+
 def test_exact_duplicates_with_text_ids(spark):
     rows = spark.createDataFrame([("b", "x y", 1), ("a", "xy ", 2), (None, "xy ", 3), ("c", "z", 4)], "doc_id string, text string, _key int")
     assert {(r.doc_id, r.keep_id, r.kept) for r in exact_duplicates.find_duplicates(rows).collect()} == {("b", "a", False), ("a", "a", True), (None, "a", False), ("c", "c", True)}
